@@ -166,25 +166,29 @@ def _spread(cells: DataFrame, hours: int, report_hours: DataFrame) -> DataFrame:
 
 
 def hour_reports(cells: dict[int, DataFrame], report_hours: DataFrame) -> dict[int, DataFrame]:
-    """Tidy reports 1 to 3 keyed by ``as_of_ms`` for every hour of ``report_hours``."""
-    q1 = (
-        _spread(cells[1], QUESTION_HOURS[1], report_hours)
-        .groupBy("as_of_ms", "group_country")
-        .agg(F.sum("n").alias("count"))
-    )
-    pairs = (
-        _spread(cells[2], QUESTION_HOURS[2], report_hours)
-        .groupBy("as_of_ms", "group_state", "group_name")
-        .agg(F.sum("n").alias("n"))
-    )
-    q2 = reports.name_lists(pairs, ("as_of_ms", "group_state"))
-    counts = (
-        _spread(cells[3], QUESTION_HOURS[3], report_hours)
-        .groupBy("as_of_ms", "group_country", "group_topic")
-        .agg(F.sum("n").alias("count"))
-    )
-    q3 = reports.top_topics(counts, 1, by=("as_of_ms", "group_country")).drop("rank")
-    return {1: q1, 2: q2, 3: q3}
+    """Tidy reports keyed by ``as_of_ms`` for every hour of ``report_hours``, per question in ``cells``."""
+    out = {}
+    if 1 in cells:
+        out[1] = (
+            _spread(cells[1], QUESTION_HOURS[1], report_hours)
+            .groupBy("as_of_ms", "group_country")
+            .agg(F.sum("n").alias("count"))
+        )
+    if 2 in cells:
+        pairs = (
+            _spread(cells[2], QUESTION_HOURS[2], report_hours)
+            .groupBy("as_of_ms", "group_state", "group_name")
+            .agg(F.sum("n").alias("n"))
+        )
+        out[2] = reports.name_lists(pairs, ("as_of_ms", "group_state"))
+    if 3 in cells:
+        counts = (
+            _spread(cells[3], QUESTION_HOURS[3], report_hours)
+            .groupBy("as_of_ms", "group_country", "group_topic")
+            .agg(F.sum("n").alias("count"))
+        )
+        out[3] = reports.top_topics(counts, 1, by=("as_of_ms", "group_country")).drop("rank")
+    return out
 
 
 def documents_for_hours(cells: dict[int, DataFrame], report_hours: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rsvpkit.schema import FEED_LINE
+from rsvpkit.sources.log import stream_path
 
 
 def drop_keepalives(lines: DataFrame) -> DataFrame:
@@ -26,6 +27,7 @@ def read_feed_stream(spark: SparkSession, path: str, fmt: str = "parquet", max_f
     line files, each whole, and numbers its lines from 1.
     """
     reader = spark.readStream.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    path = stream_path(spark, path)
     if fmt == "text":
         files = reader.option("wholetext", "true").text(path)
         numbered = files.select(

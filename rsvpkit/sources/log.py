@@ -52,6 +52,20 @@ def read_log(spark: SparkSession, source: LogSource | str) -> DataFrame:
     return spark.read.format(source.fmt).options(**source.options).load(source.path)
 
 
+def stream_path(spark: SparkSession, path: str) -> str:
+    """A path the file stream source accepts: a single file becomes a one-name glob in its folder.
+
+    The file source watches folders; naming one file as ``folder/{name}``
+    streams just that file while new files can still be added beside it.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+        return f"{hpath.getParent().toString()}/{{{hpath.getName()}}}"
+    return path
+
+
 def read_log_stream(spark: SparkSession, source: LogSource | str) -> DataFrame:
     """The log as a stream from the earliest offset; the checkpoint tracks progress."""
     source = LogSource(path=source) if isinstance(source, str) else source
@@ -60,7 +74,7 @@ def read_log_stream(spark: SparkSession, source: LogSource | str) -> DataFrame:
     reader = spark.readStream.format(source.fmt).schema(LOG_RECORD).options(**source.options)
     if source.max_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(source.max_per_trigger))
-    return reader.load(source.path)
+    return reader.load(stream_path(spark, source.path))
 
 
 def log_records(log: DataFrame) -> DataFrame:
