@@ -10,7 +10,9 @@ from rsvpkit.schema import HOUR_MS, MAX_INSTANT_MS, MIN_INSTANT_MS
 # Digits only, anchored at the very start and end (``$`` would allow a final newline).
 _DIGITS = r"\A[0-9]+\z"
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def numeric_id(raw: Column) -> Column:
@@ -44,7 +46,7 @@ def utc_datetime(ms: Column) -> Column:
     Null outside years 1 to 9999.  Working in ``timestamp_ntz`` keeps every
     derived text, hour and date independent of the session time zone.
     """
-    return F.when(valid_instant(ms), F.timestamp_add("MILLISECOND", ms, _EPOCH_NTZ))
+    return F.when(valid_instant(ms), F.timestamp_add("MILLISECOND", ms, _epoch_ntz()))
 
 
 def utc_text(ms: Column) -> Column:

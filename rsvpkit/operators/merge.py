@@ -28,12 +28,15 @@ STORE_COLUMNS = [
     "mtime",
 ]
 
-MERGE_ORDER = [
-    F.col("mtime").desc_nulls_last(),
-    F.col("_from_log").desc(),
-    F.col("partition").desc_nulls_last(),
-    F.col("offset").desc_nulls_last(),
-]
+
+def merge_order() -> list:
+    """Newest first: mtime (nulls lowest), log before store, then log position."""
+    return [
+        F.col("mtime").desc_nulls_last(),
+        F.col("_from_log").desc(),
+        F.col("partition").desc_nulls_last(),
+        F.col("offset").desc_nulls_last(),
+    ]
 
 
 def merge_event_store(stored: DataFrame, log_versions: DataFrame) -> DataFrame:
@@ -45,5 +48,5 @@ def merge_event_store(stored: DataFrame, log_versions: DataFrame) -> DataFrame:
         F.lit(None).cast("bigint").alias("offset"),
     )
     new = log_versions.select(*STORE_COLUMNS, F.lit(True).alias("_from_log"), "partition", "offset")
-    winners = latest_per_key(old.unionByName(new), ["group_id", "event_id"], MERGE_ORDER)
+    winners = latest_per_key(old.unionByName(new), ["group_id", "event_id"], merge_order())
     return winners.select(*STORE_COLUMNS)

@@ -27,18 +27,21 @@ from rsvpkit.functions.messages import (
 )
 from rsvpkit.schema import CORRUPT_COLUMN, JSON_OPTIONS, MESSAGE_WITH_CORRUPT, PARSED_COLUMNS
 
-_MESSAGE_FIELDS = [
-    F.col("m.mtime").alias("mtime"),
-    F.col("m.event.event_id").alias("event_id"),
-    F.col("m.event.event_name").alias("event_name"),
-    F.col("m.event.time").alias("event_time"),
-    F.col("m.group.group_id").alias("group_id"),
-    F.col("m.group.group_name").alias("group_name"),
-    F.col("m.group.group_city").alias("group_city"),
-    F.col("m.group.group_country").alias("group_country"),
-    F.col("m.group.group_state").alias("group_state"),
-    topic_names_of(F.col("m.group.group_topics")).alias("topic_names"),
-]
+
+def _message_fields() -> list:
+    """The flat message columns taken from the parsed struct ``m``."""
+    return [
+        F.col("m.mtime").alias("mtime"),
+        F.col("m.event.event_id").alias("event_id"),
+        F.col("m.event.event_name").alias("event_name"),
+        F.col("m.event.time").alias("event_time"),
+        F.col("m.group.group_id").alias("group_id"),
+        F.col("m.group.group_name").alias("group_name"),
+        F.col("m.group.group_city").alias("group_city"),
+        F.col("m.group.group_country").alias("group_country"),
+        F.col("m.group.group_state").alias("group_state"),
+        topic_names_of(F.col("m.group.group_topics")).alias("topic_names"),
+    ]
 
 
 def _is_object(text):
@@ -71,7 +74,7 @@ def parse_log(log: DataFrame, keep: Sequence[str] = ("partition", "offset")) ->
     group_id, group_name, group_city, group_country, group_state, topic_names
     (null when the message has no topic array).
     """
-    return decode_log(log, keep).select(*keep, *_MESSAGE_FIELDS)
+    return decode_log(log, keep).select(*keep, *_message_fields())
 
 
 def parsed_message_rows(log: DataFrame) -> DataFrame:

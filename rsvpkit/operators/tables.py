@@ -27,21 +27,24 @@ from pyspark.sql import functions as F
 from rsvpkit.functions.messages import numeric_id, topic_names_or_empty
 from rsvpkit.schema import EVENT_COLUMNS, TABLE_COLUMNS
 
-# Version order, newest first: mtime (nulls lowest), then log position.
-VERSION_ORDER: list[Column] = [
-    F.col("mtime").desc_nulls_last(),
-    F.col("partition").desc_nulls_last(),
-    F.col("offset").desc_nulls_last(),
-]
+
+def version_order() -> list[Column]:
+    """Version order, newest first: mtime (nulls lowest), then log position."""
+    return [
+        F.col("mtime").desc_nulls_last(),
+        F.col("partition").desc_nulls_last(),
+        F.col("offset").desc_nulls_last(),
+    ]
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column] = VERSION_ORDER) -> DataFrame:
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column] | None = None) -> DataFrame:
     """The first row of each key under ``order``.
 
     Planned as a ranked window with ``rank = 1``; Spark inserts a partial
     group limit before the shuffle, so each task ships at most one version
     per key and a hot key cannot pile up on one reducer.
     """
+    order = version_order() if order is None else order
     ranked = rows.withColumn("_version", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return ranked.where(F.col("_version") == 1).drop("_version")
 
@@ -118,7 +121,6 @@ def winning_records(messages: DataFrame) -> DataFrame:
 
 __all__ = [
     "EVENT_COLUMNS",
-    "VERSION_ORDER",
     "cities_table",
     "city_pairs",
     "event_versions",
@@ -127,5 +129,6 @@ __all__ = [
     "group_versions",
     "groups_by_city_table",
     "latest_per_key",
+    "version_order",
     "winning_records",
 ]
