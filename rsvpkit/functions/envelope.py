@@ -19,8 +19,12 @@ from rsvpkit.schema import JSON_OPTIONS
 _LITERAL_OPTIONS = {k: v for k, v in JSON_OPTIONS.items() if k != "columnNameOfCorruptRecord"}
 
 
-def _as_json_array(text: Column) -> Column:
-    """Parse ``[text]`` as an array of strings; null unless ``text`` is whole, valid JSON."""
+def as_json_array(text: Column) -> Column:
+    """Parse ``[text]`` as an array of strings; null unless ``text`` is whole, valid JSON.
+
+    Size 1 means ``text`` is exactly one JSON value; a string value comes out
+    decoded, any other value as its JSON text.
+    """
     return F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", _LITERAL_OPTIONS)
 
 
@@ -30,13 +34,19 @@ def is_string_literal(text: Column) -> Column:
         text.startswith('"')
         & text.endswith('"')
         & (F.length(text) >= 2)
-        & (F.size(_as_json_array(text)) == 1)
+        & (F.size(as_json_array(text)) == 1)
     )
 
 
+def literal_content(text: Column, parsed: Column) -> Column:
+    """``unwrap_text`` given ``parsed = as_json_array(text)`` computed once elsewhere."""
+    is_literal = text.startswith('"') & text.endswith('"') & (F.length(text) >= 2) & (F.size(parsed) == 1)
+    return F.when(is_literal, parsed.getItem(0)).otherwise(text)
+
+
 def unwrap_text(text: Column) -> Column:
     """Decoded content of a JSON string literal, or ``text`` unchanged otherwise."""
-    return F.when(is_string_literal(text), _as_json_array(text).getItem(0)).otherwise(text)
+    return F.when(is_string_literal(text), as_json_array(text).getItem(0)).otherwise(text)
 
 
 def payload_text(value: Column) -> Column:
@@ -46,7 +56,7 @@ def payload_text(value: Column) -> Column:
 
 def is_valid_json(text: Column) -> Column:
     """True when ``text`` as a whole is one valid JSON value (no trailing text)."""
-    return F.coalesce(F.size(_as_json_array(text)) == 1, F.lit(False))
+    return F.coalesce(F.size(as_json_array(text)) == 1, F.lit(False))
 
 
 def wrap_line(line: Column) -> Column:

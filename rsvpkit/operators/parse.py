@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rsvpkit.functions.envelope import is_valid_json, payload_text
+from rsvpkit.functions.envelope import as_json_array, literal_content
 from rsvpkit.functions.messages import (
     numeric_id,
     topic_names_of,
@@ -49,21 +49,50 @@ def _is_object(text):
     return text.rlike(r"\A[ \t\r\n]*\{")
 
 
+def _once(frame: DataFrame, carry: Sequence[str], **exprs) -> DataFrame:
+    """Add ``exprs`` as columns computed exactly once per row.
+
+    The columns come out of a one-element ``inline`` generator.  Catalyst
+    neither pushes filters on generated columns below a generator nor inlines
+    them into later projections, so an expensive JSON parse is never repeated
+    for each field or predicate that reads it.
+    """
+    row = F.struct(*[expr.alias(name) for name, expr in exprs.items()])
+    return frame.select(*carry, F.inline(F.array(row)))
+
+
+def unwrapped(log: DataFrame, keep: Sequence[str] = ("partition", "offset")) -> DataFrame:
+    """``keep`` columns, ``_null`` (no payload) and ``text``, the payload with its literal wrapping removed.
+
+    Only payloads that start and end with a quote can be literals, so the
+    others skip the decoding parse.
+    """
+    keep = list(keep)
+    raw = log.select(*keep, F.col("value").isNull().alias("_null"), F.col("value").cast("string").alias("_raw"))
+    maybe = F.col("_raw").startswith('"') & F.col("_raw").endswith('"')
+    literal = _once(raw, [*keep, "_null", "_raw"], _literal=F.when(maybe, as_json_array(F.col("_raw"))))
+    return _once(literal, [*keep, "_null"], text=literal_content(F.col("_raw"), F.col("_literal")))
+
+
 def decode_log(log: DataFrame, keep: Sequence[str] = ("partition", "offset")) -> DataFrame:
-    """Records with their message text, object flag, parsed struct ``m`` and corrupt flag.
+    """Records with their message text and the parsed message struct ``m``.
 
-    ``keep`` names log columns carried through unchanged.  The struct is only
-    built for text that is a JSON object, so arrays, strings and numbers (which
-    Spark would otherwise read as an empty message) give null fields.
+    Columns: ``keep``, ``_null`` (no payload), ``text`` (unwrapped),
+    ``_valid`` (the text is one valid JSON value), ``_object`` (it is an
+    object) and ``m``.  The struct is only built for JSON objects, so arrays,
+    strings and numbers (which Spark would otherwise read as an empty
+    message) give null fields.  Each JSON parse runs once per record.
     """
-    with_text = log.select(*keep, F.col("value").isNull().alias("_null"), payload_text(F.col("value")).alias("text"))
-    is_object = is_valid_json(F.col("text")) & _is_object(F.col("text"))
-    return with_text.select(
-        *keep,
-        "_null",
-        "text",
-        is_object.alias("_object"),
-        F.when(is_object, F.from_json("text", MESSAGE_WITH_CORRUPT, JSON_OPTIONS)).alias("m"),
+    keep = list(keep)
+    checked = _once(unwrapped(log, keep), [*keep, "_null", "text"], _whole=as_json_array(F.col("text")))
+    valid = F.coalesce(F.size("_whole") == 1, F.lit(False))
+    flagged = checked.select(*keep, "_null", "text", valid.alias("_valid"))
+    is_object = F.col("_valid") & _is_object(F.col("text"))
+    return _once(
+        flagged,
+        [*keep, "_null", "text", "_valid"],
+        _object=is_object,
+        m=F.when(is_object, F.from_json("text", MESSAGE_WITH_CORRUPT, JSON_OPTIONS)),
     )
 
 
@@ -99,7 +128,7 @@ def corrupt_records(log: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("_null"), F.lit("null"))
         .when(F.length("text") == 0, F.lit("empty"))
-        .when(~is_valid_json(F.col("text")), F.lit("not_json"))
+        .when(~F.col("_valid"), F.lit("not_json"))
         .when(~F.col("_object"), F.lit("not_object"))
         .when(F.col(f"m.{CORRUPT_COLUMN}").isNotNull(), F.lit("bad_field"))
     )

@@ -18,7 +18,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rsvpkit.functions.envelope import payload_text, wrap_line
+from rsvpkit.functions.envelope import wrap_line
 from rsvpkit.functions.messages import epoch_ms, hour_floor_ms
 from rsvpkit.operators import documents, lookups, merge, parse, reports, tables, windows
 from rsvpkit.schema import PARSED_COLUMNS
@@ -61,7 +61,7 @@ def log_scan_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def envelope_unwrap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each record's message text with the string-literal wrapping removed."""
-    return log_table(spark, tables_dir).select("partition", "offset", payload_text(F.col("value")).alias("text"))
+    return parse.unwrapped(log_table(spark, tables_dir)).select("partition", "offset", "text")
 
 
 def keepalive_filter(spark: SparkSession, tables_dir: str) -> DataFrame:

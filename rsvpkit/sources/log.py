@@ -48,8 +48,23 @@ def read_log(spark: SparkSession, source: LogSource | str) -> DataFrame:
     """The whole log as a batch, from the earliest offset, every record kept."""
     source = LogSource(path=source) if isinstance(source, str) else source
     if source.fmt == "kafka":
-        return spark.read.format("kafka").options(**_kafka_options(source, False)).load()
-    return spark.read.format(source.fmt).options(**source.options).load(source.path)
+        log = spark.read.format("kafka").options(**_kafka_options(source, False)).load()
+    else:
+        log = spark.read.format(source.fmt).options(**source.options).load(source.path)
+    return spread_small_scan(log)
+
+
+def spread_small_scan(log: DataFrame) -> DataFrame:
+    """Spread a log that scans as fewer splits than the session has cores.
+
+    Decoding JSON is the expensive step; a log held in one large row group
+    would otherwise be parsed by a single task.  Large logs scan as many
+    splits and pass through unchanged, so this never adds a shuffle at scale.
+    """
+    cores = log.sparkSession.sparkContext.defaultParallelism
+    if log.rdd.getNumPartitions() < cores:
+        return log.repartition(cores)
+    return log
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
