@@ -57,6 +57,13 @@ def in_window(mtime: Column, as_of: datetime | str | int, hours: int, mode: str
     raise ValueError(f"unknown window mode {mode!r}; use 'absolute' or 'hour_of_day'")
 
 
+def date_range(lo_ms: int, hi_ms: int) -> Column:
+    """Predicate on ``message_date`` covering ``[lo_ms, hi_ms)``, for pruning a date-partitioned store."""
+    first = datetime.fromtimestamp(lo_ms / 1000, tz=timezone.utc).date().isoformat()
+    last = datetime.fromtimestamp((hi_ms - 1) / 1000, tz=timezone.utc).date().isoformat()
+    return F.col("message_date").between(F.lit(first).cast("date"), F.lit(last).cast("date"))
+
+
 def window(messages: DataFrame, as_of: datetime | str | int, hours: int, mode: str = "absolute") -> DataFrame:
     """Messages whose mtime lies in the report window."""
     return messages.where(in_window(F.col("mtime"), as_of, hours, mode))
