@@ -34,88 +34,118 @@ from rsvpkit.schema import HOUR_MS
 # Window length in hours of each question.
 QUESTION_HOURS = {1: windows.SIX_HOURS, 2: windows.THREE_HOURS, 3: windows.SIX_HOURS}
 
-_STAT_TYPES = {
-    1: "array<map<string,bigint>>",
-    2: "array<map<string,array<string>>>",
-    3: "array<map<string,map<string,bigint>>>",
-}
 
 
-def _entries_q1(rows: DataFrame, by: list[str]) -> DataFrame:
-    entry = F.struct(F.col("group_country").alias("k"), F.col("count").alias("c"))
-    return rows.groupBy(*by).agg(F.array_sort(F.collect_list(entry)).alias("e")).select(
-        *by, F.transform("e", lambda x: F.create_map(x["k"], x["c"])).alias("statistics")
-    )
-
+def _entry_json(counts: DataFrame, by: list[str]) -> DataFrame:
+    """One JSON statistics entry per ``(by..., q, k1)`` from ``keyed_counts`` rows.
 
-def _entries_q2(rows: DataFrame, by: list[str]) -> DataFrame:
-    entry = F.struct(F.col("group_state").alias("k"), F.col("group_names").alias("n"))
-    return rows.groupBy(*by).agg(F.array_sort(F.collect_list(entry)).alias("e")).select(
-        *by, F.transform("e", lambda x: F.create_map(x["k"], x["n"])).alias("statistics")
+    Report 1 sums the counts, report 2 lists each name as often as it
+    occurred (sorted, nulls skipped) and report 3 keeps the topic with the
+    highest count, ties to the lower name (the minimum of ``(-count, topic)``).
+    """
+    per_key = counts.groupBy(*by, "q", "k1").agg(
+        F.sum("n").alias("total"),
+        F.collect_list(
+            F.when((F.col("q") == 2) & F.col("k2").isNotNull(), F.struct(F.col("k2").alias("group_name"), "n"))
+        ).alias("names"),
+        F.min(F.when(F.col("q") == 3, F.struct((-F.col("n")).alias("neg"), F.col("k2").alias("topic")))).alias("top"),
     )
-
-
-def _entries_q3(rows: DataFrame, by: list[str]) -> DataFrame:
-    entry = F.struct(F.col("group_country").alias("k"), F.col("group_topic").alias("t"), F.col("count").alias("c"))
-    return rows.groupBy(*by).agg(F.array_sort(F.collect_list(entry)).alias("e")).select(
-        *by, F.transform("e", lambda x: F.create_map(x["k"], F.create_map(x["t"], x["c"]))).alias("statistics")
+    entry = (
+        F.when(F.col("q") == 1, F.to_json(F.create_map("k1", "total")))
+        .when(F.col("q") == 2, F.to_json(F.create_map(F.col("k1"), reports.names_from_counts(F.col("names")))))
+        .otherwise(F.to_json(F.create_map(F.col("k1"), F.create_map(F.col("top.topic"), -F.col("top.neg")))))
     )
+    return per_key.select(*by, "q", "k1", entry.alias("entry"))
 
 
-_FOLD = {1: _entries_q1, 2: _entries_q2, 3: _entries_q3}
-
-
-def document(time_start: Column, time_end: Column, statistics: Column) -> Column:
-    """The JSON text of one report document."""
-    return F.to_json(
-        F.struct(time_start.alias("time_start"), time_end.alias("time_end"), statistics.alias("statistics"))
-    )
+def _statistics(counts: DataFrame, by: list[str]) -> DataFrame:
+    """``(by..., q, statistics)``: the JSON array of entries sorted by key."""
+    entries = _entry_json(counts, by)
+    folded = entries.groupBy(*by, "q").agg(F.array_sort(F.collect_list(F.struct("k1", "entry"))).alias("e"))
+    joined = F.concat(F.lit("["), F.array_join(F.transform("e", lambda x: x["entry"]), ","), F.lit("]"))
+    return folded.select(*by, "q", joined.alias("statistics"))
 
 
-def _finish(frame: DataFrame, question: int, by: list[str], start: Column, end: Column) -> DataFrame:
-    stats = F.coalesce(F.col("statistics"), F.array().cast(_STAT_TYPES[question]))
+def _documents(frame: DataFrame, by: list[str], start: Column, end: Column) -> DataFrame:
+    """Finish ``(by..., question, statistics)`` rows into documents; a missing report is ``[]``."""
+    stats = F.coalesce(F.col("statistics"), F.lit("[]"))
+    document = F.format_string('{"time_start":"%s","time_end":"%s","statistics":%s}', start, end, stats)
     return frame.select(
-        *by,
-        F.lit(question).alias("question"),
-        start.alias("time_start"),
-        end.alias("time_end"),
-        document(start, end, stats).alias("document"),
+        *by, "question", start.alias("time_start"), end.alias("time_end"), document.alias("document")
     )
 
 
-def report_rows(messages: DataFrame, as_of: datetime | str | int, mode: str = "absolute") -> dict[int, DataFrame]:
-    """The tidy result of reports 1, 2 and 3 for one report hour."""
-    return {
-        1: reports.events_per_country(windows.window(messages, as_of, QUESTION_HOURS[1], mode)),
-        2: reports.groups_per_state(windows.window(messages, as_of, QUESTION_HOURS[2], mode)),
-        3: reports.top_topic_per_country(windows.window(messages, as_of, QUESTION_HOURS[3], mode)),
-    }
+def _questions(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([(q, h) for q, h in QUESTION_HOURS.items()], "question int, hours int")
 
 
 def documents_for_hour(messages: DataFrame, as_of: datetime | str | int, mode: str = "absolute") -> DataFrame:
     """Three rows ``(question, time_start, time_end, document)`` for one report hour.
 
-    Each report is folded into a single row; a report without rows still
-    yields its document, with an empty ``statistics`` array.
+    All three reports come from one pass over the messages and one shuffle;
+    a report without rows still yields its document, with empty statistics.
     """
-    spark = messages.sparkSession
-    parts = []
-    for question, rows in report_rows(messages, as_of, mode).items():
-        start, end = windows.window_labels(as_of, QUESTION_HOURS[question])
-        folded = _FOLD[question](rows.withColumn("_one", F.lit(1)), ["_one"])
-        anchor = spark.range(1).select(F.lit(1).alias("_one"))
-        frame = anchor.join(folded, "_one", "left")
-        parts.append(_finish(frame, question, [], F.lit(start), F.lit(end)))
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    inside = {q: windows.in_window(F.col("mtime"), as_of, hours, mode) for q, hours in QUESTION_HOURS.items()}
+    stats = _statistics(keyed_counts(messages, [], inside[1], inside[2], inside[3]), [])
+    frame = _questions(messages.sparkSession).join(stats.withColumnRenamed("q", "question"), "question", "left")
+    report_hour = F.lit(windows.as_of_ms(as_of) // HOUR_MS)
+    start = _clock_label(report_hour - F.col("hours") - F.lit(1))
+    return _documents(frame, [], start, _clock_label(report_hour - F.lit(1)))
+
+
+def _clock_label(hours_since_epoch: Column) -> Column:
+    """``H:00`` of an hour count since the epoch, modulo 24, not zero-padded."""
+    return F.concat(F.pmod(hours_since_epoch, F.lit(24)).cast("string"), F.lit(":00"))
 
 
 # --- many report hours, each as its hourly run saw the log -----------------
 
 
-def arrival_cells(messages: DataFrame) -> dict[int, DataFrame]:
-    """Counts per arrival hour ``t_h``, message hour ``m_h`` and report key, per question.
+def keyed_counts(rows: DataFrame, by: list[str], q1: Column, q2: Column, q3: Column) -> DataFrame:
+    """Counts for all three reports in one aggregation: ``(by..., q, k1, k2, n)``.
+
+    Each message adds an entry ``(1, country)`` when ``q1`` holds, ``(2,
+    state, name)`` when ``q2`` holds and ``(3, country, topic)`` per non-null
+    topic listing when ``q3`` holds.  One parse and one shuffle (combined
+    map-side) then serve the three reports; their branches read the same
+    exchange.
+    """
 
-    ``messages`` must carry the log ``timestamp``.  Cells that cannot reach
+    def entry(q: int, k1: Column, k2: Column) -> Column:
+        return F.struct(F.lit(q).alias("q"), k1.cast("string").alias("k1"), k2.cast("string").alias("k2"))
+
+    topics = F.filter(F.coalesce(F.col("topic_names"), F.array().cast("array<string>")), lambda t: t.isNotNull())
+    entries = F.concat(
+        F.array(F.when(q1 & F.col("group_country").isNotNull(), entry(1, F.col("group_country"), F.lit(None)))),
+        F.array(F.when(q2 & F.col("group_state").isNotNull(), entry(2, F.col("group_state"), F.col("group_name")))),
+        F.when(
+            q3 & F.col("group_country").isNotNull(),
+            F.transform(topics, lambda t: entry(3, F.col("group_country"), t)),
+        ).otherwise(F.array().cast("array<struct<q:int,k1:string,k2:string>>")),
+    )
+    exploded = rows.select(*by, F.explode(F.filter(entries, lambda e: e.isNotNull())).alias("e"))
+    return exploded.groupBy(*by, "e.q", "e.k1", "e.k2").agg(F.count(F.lit(1)).alias("n"))
+
+
+def split_counts(counts: DataFrame, by: list[str]) -> dict[int, DataFrame]:
+    """The per-question views of ``keyed_counts``, with their usual column names."""
+    of = counts.where
+    return {
+        1: of(F.col("q") == 1).select(*by, F.col("k1").alias("group_country"), "n"),
+        2: of(F.col("q") == 2).select(*by, F.col("k1").alias("group_state"), F.col("k2").alias("group_name"), "n"),
+        3: of(F.col("q") == 3).select(*by, F.col("k1").alias("group_country"), F.col("k2").alias("group_topic"), "n"),
+    }
+
+
+def _window_hours(question: Column) -> Column:
+    """Window length in hours of each row's question."""
+    return F.when(question == 2, F.lit(QUESTION_HOURS[2])).otherwise(F.lit(QUESTION_HOURS[1]))
+
+
+def arrival_counts(messages: DataFrame) -> DataFrame:
+    """Counts per arrival hour ``t_h``, message hour ``m_h`` and report key: ``(t_h, m_h, q, k1, k2, n)``.
+
+    ``messages`` must carry the log ``timestamp``.  Entries that cannot reach
     any report hour (a message more than a window older than its arrival)
     are dropped here, before the shuffle.
     """
@@ -131,28 +161,21 @@ def arrival_cells(messages: DataFrame) -> dict[int, DataFrame]:
     def reachable(hours: int) -> Column:
         return F.col("m_h") >= F.col("t_h") - F.lit(hours * HOUR_MS)
 
-    count = F.count(F.lit(1)).alias("n")
-    q1 = (
-        base.where(F.col("group_country").isNotNull() & reachable(QUESTION_HOURS[1]))
-        .groupBy("t_h", "m_h", "group_country")
-        .agg(count)
-    )
-    q2 = (
-        base.where(F.col("group_state").isNotNull() & reachable(QUESTION_HOURS[2]))
-        .groupBy("t_h", "m_h", "group_state", "group_name")
-        .agg(count)
+    return keyed_counts(
+        base,
+        ["t_h", "m_h"],
+        reachable(QUESTION_HOURS[1]),
+        reachable(QUESTION_HOURS[2]),
+        reachable(QUESTION_HOURS[3]),
     )
-    q3 = (
-        base.where(F.col("group_country").isNotNull() & reachable(QUESTION_HOURS[3]))
-        .select("t_h", "m_h", "group_country", F.explode("topic_names").alias("group_topic"))
-        .where(F.col("group_topic").isNotNull())
-        .groupBy("t_h", "m_h", "group_country", "group_topic")
-        .agg(count)
-    )
-    return {1: q1, 2: q2, 3: q3}
 
 
-def _spread(cells: DataFrame, hours: int, report_hours: DataFrame) -> DataFrame:
+def arrival_cells(messages: DataFrame) -> dict[int, DataFrame]:
+    """``arrival_counts`` split per question, with the usual column names."""
+    return split_counts(arrival_counts(messages), ["t_h", "m_h"])
+
+
+def _spread(cells: DataFrame, hours: Column, report_hours: DataFrame) -> DataFrame:
     """Attach each cell to the report hours it counts for, among ``report_hours``.
 
     A cell (t_h, m_h) counts for report hour A when A > arrival (A >= t_h + 1h)
@@ -160,7 +183,7 @@ def _spread(cells: DataFrame, hours: int, report_hours: DataFrame) -> DataFrame:
     [max(m_h + 2h, t_h + 1h), m_h + (hours + 1)h]: at most ``hours`` values.
     """
     lo = F.greatest(F.col("m_h") + F.lit(2 * HOUR_MS), F.col("t_h") + F.lit(HOUR_MS))
-    hi = F.col("m_h") + F.lit((hours + 1) * HOUR_MS)
+    hi = F.col("m_h") + (hours + F.lit(1)) * F.lit(HOUR_MS)
     spread = cells.withColumn("as_of_ms", F.explode(F.sequence(lo, hi, F.lit(HOUR_MS))))
     return spread.join(report_hours.select("as_of_ms"), "as_of_ms", "inner")
 
@@ -170,20 +193,20 @@ def hour_reports(cells: dict[int, DataFrame], report_hours: DataFrame) -> dict[i
     out = {}
     if 1 in cells:
         out[1] = (
-            _spread(cells[1], QUESTION_HOURS[1], report_hours)
+            _spread(cells[1], F.lit(QUESTION_HOURS[1]), report_hours)
             .groupBy("as_of_ms", "group_country")
             .agg(F.sum("n").alias("count"))
         )
     if 2 in cells:
         pairs = (
-            _spread(cells[2], QUESTION_HOURS[2], report_hours)
+            _spread(cells[2], F.lit(QUESTION_HOURS[2]), report_hours)
             .groupBy("as_of_ms", "group_state", "group_name")
             .agg(F.sum("n").alias("n"))
         )
         out[2] = reports.name_lists(pairs, ("as_of_ms", "group_state"))
     if 3 in cells:
         counts = (
-            _spread(cells[3], QUESTION_HOURS[3], report_hours)
+            _spread(cells[3], F.lit(QUESTION_HOURS[3]), report_hours)
             .groupBy("as_of_ms", "group_country", "group_topic")
             .agg(F.sum("n").alias("count"))
         )
@@ -191,29 +214,22 @@ def hour_reports(cells: dict[int, DataFrame], report_hours: DataFrame) -> dict[i
     return out
 
 
-def documents_for_hours(cells: dict[int, DataFrame], report_hours: DataFrame) -> DataFrame:
+def documents_for_hours(counts: DataFrame, report_hours: DataFrame) -> DataFrame:
     """``(as_of, question, time_start, time_end, document)`` for every report hour.
 
-    ``report_hours`` has one row per hour in column ``as_of`` (TIMESTAMP,
-    whole hours).  Hours without messages get an empty statistics array.
+    ``counts`` are the ``arrival_counts`` of the log; ``report_hours`` has one
+    row per hour in column ``as_of`` (TIMESTAMP, whole hours).  Hours without
+    messages get an empty statistics array.
     """
     hours = report_hours.select("as_of", epoch_ms(F.col("as_of")).alias("as_of_ms")).distinct()
-    tidy = hour_reports(cells, hours)
-    parts = []
-    for question in (1, 2, 3):
-        folded = _FOLD[question](tidy[question], ["as_of_ms"])
-        frame = hours.join(folded, "as_of_ms", "left")
-        back = QUESTION_HOURS[question] + 1
-        parts.append(
-            _finish(
-                frame,
-                question,
-                ["as_of"],
-                windows.label_column(F.col("as_of_ms"), back),
-                windows.label_column(F.col("as_of_ms"), 1),
-            )
-        )
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    reach = _spread(counts, _window_hours(F.col("q")), hours).drop("t_h", "m_h")
+    per_hour = reach.groupBy("as_of_ms", "q", "k1", "k2").agg(F.sum("n").alias("n"))
+    stats = _statistics(per_hour, ["as_of_ms"]).withColumnRenamed("q", "question")
+    every = hours.select("as_of", "as_of_ms", F.explode(F.array(*[F.lit(q) for q in QUESTION_HOURS])).alias("question"))
+    frame = every.join(stats, ["as_of_ms", "question"], "left")
+    report_hour = F.floor(F.col("as_of_ms") / F.lit(HOUR_MS))
+    start = _clock_label(report_hour - _window_hours(F.col("question")) - F.lit(1))
+    return _documents(frame, ["as_of"], start, _clock_label(report_hour - F.lit(1)))
 
 
 def hour_range(spark: SparkSession, first_ms: int, last_ms: int) -> DataFrame:

@@ -25,7 +25,7 @@ from rsvpkit.functions.messages import (
     utc_text,
     valid_instant,
 )
-from rsvpkit.schema import CORRUPT_COLUMN, JSON_OPTIONS, MESSAGE_WITH_CORRUPT, PARSED_COLUMNS
+from rsvpkit.schema import ARRAY_OF_MESSAGES, CORRUPT_COLUMN, JSON_OPTIONS, MESSAGE_WITH_CORRUPT, PARSED_COLUMNS
 
 
 def _message_fields() -> list:
@@ -44,11 +44,6 @@ def _message_fields() -> list:
     ]
 
 
-def _is_object(text):
-    """True when the first non-whitespace character is ``{`` (for text known to be valid JSON)."""
-    return text.rlike(r"\A[ \t\r\n]*\{")
-
-
 def _once(frame: DataFrame, carry: Sequence[str], **exprs) -> DataFrame:
     """Add ``exprs`` as columns computed exactly once per row.
 
@@ -78,21 +73,20 @@ def decode_log(log: DataFrame, keep: Sequence[str] = ("partition", "offset")) ->
     """Records with their message text and the parsed message struct ``m``.
 
     Columns: ``keep``, ``_null`` (no payload), ``text`` (unwrapped),
-    ``_valid`` (the text is one valid JSON value), ``_object`` (it is an
-    object) and ``m``.  The struct is only built for JSON objects, so arrays,
-    strings and numbers (which Spark would otherwise read as an empty
-    message) give null fields.  Each JSON parse runs once per record.
+    ``_object`` (the text is exactly one JSON object) and ``m``.  The text is
+    parsed once, as the one-element array ``[text]`` of messages: that
+    rejects trailing text, arrays, strings and numbers in the same pass that
+    reads the fields, while a mistyped field still only nulls itself.
     """
     keep = list(keep)
-    checked = _once(unwrapped(log, keep), [*keep, "_null", "text"], _whole=as_json_array(F.col("text")))
-    valid = F.coalesce(F.size("_whole") == 1, F.lit(False))
-    flagged = checked.select(*keep, "_null", "text", valid.alias("_valid"))
-    is_object = F.col("_valid") & _is_object(F.col("text"))
-    return _once(
-        flagged,
-        [*keep, "_null", "text", "_valid"],
-        _object=is_object,
-        m=F.when(is_object, F.from_json("text", MESSAGE_WITH_CORRUPT, JSON_OPTIONS)),
+    parsed = _once(
+        unwrapped(log, keep),
+        [*keep, "_null", "text"],
+        _messages=F.from_json(F.concat(F.lit("["), F.col("text"), F.lit("]")), ARRAY_OF_MESSAGES, JSON_OPTIONS),
+    )
+    is_object = F.coalesce(F.size("_messages") == 1, F.lit(False))
+    return parsed.select(
+        *keep, "_null", "text", is_object.alias("_object"), F.when(is_object, F.col("_messages")[0]).alias("m")
     )
 
 
@@ -123,19 +117,26 @@ def corrupt_records(log: DataFrame) -> DataFrame:
     is not valid JSON), ``not_object`` (valid JSON but not an object) and
     ``bad_field`` (an object whose schema field holds a value of the wrong JSON
     type).  Missing or null fields are fine, as is a number in a text field.
+    Only records that are not clean messages take the two extra parses that
+    tell these apart.
     """
     decoded = decode_log(log)
+    checked = _once(
+        decoded,
+        ["partition", "offset", "_null", "text", "_object"],
+        _whole=F.when(~F.col("_object"), as_json_array(F.col("text"))),
+        _flagged=F.when(
+            F.col("_object"), F.from_json("text", MESSAGE_WITH_CORRUPT, JSON_OPTIONS).getField(CORRUPT_COLUMN)
+        ),
+    )
     reason = (
         F.when(F.col("_null"), F.lit("null"))
         .when(F.length("text") == 0, F.lit("empty"))
-        .when(~F.col("_valid"), F.lit("not_json"))
+        .when(~F.col("_object") & ~F.coalesce(F.size("_whole") == 1, F.lit(False)), F.lit("not_json"))
         .when(~F.col("_object"), F.lit("not_object"))
-        .when(F.col(f"m.{CORRUPT_COLUMN}").isNotNull(), F.lit("bad_field"))
-    )
-    return (
-        decoded.select("partition", "offset", reason.alias("reason"), "text")
-        .where(F.col("reason").isNotNull())
+        .when(F.col("_flagged").isNotNull(), F.lit("bad_field"))
     )
+    return checked.select("partition", "offset", reason.alias("reason"), "text").where(F.col("reason").isNotNull())
 
 
 def is_message(log: DataFrame) -> DataFrame:

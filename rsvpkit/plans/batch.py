@@ -339,14 +339,14 @@ def hourly_report_batch(spark: SparkSession, tables_dir: str, as_of: AsOf = REPO
     )
 
 
-def _arrival_cells(spark: SparkSession, tables_dir: str) -> dict[int, DataFrame]:
-    return documents.arrival_cells(messages(spark, tables_dir, keep=("partition", "offset", "timestamp")))
+def _arrival_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return documents.arrival_counts(messages(spark, tables_dir, keep=("partition", "offset", "timestamp")))
 
 
 def hourly_reports_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every hourly run's three documents in one pass, each from the records that had arrived."""
     hours = documents.log_hours(log_table(spark, tables_dir))
-    docs = documents.documents_for_hours(_arrival_cells(spark, tables_dir), hours)
+    docs = documents.documents_for_hours(_arrival_counts(spark, tables_dir), hours)
     target = f"{work_dir(spark, 'hourly_reports', tables_dir)}/store"
     store.write_reports(docs.select(*store.keys_of(F.col("as_of"), F.col("question")), "document"), target)
     stored = store.read_reports(spark, target)
@@ -377,7 +377,7 @@ def report_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.timestamp_millis(hour_floor_ms(epoch_ms(F.col("requested_at")))).alias("report_hour"),
     )
     hours = asked.where(F.col("question").isNotNull()).select(F.col("report_hour").alias("as_of")).distinct()
-    docs = documents.documents_for_hours(_arrival_cells(spark, tables_dir), hours)
+    docs = documents.documents_for_hours(_arrival_counts(spark, tables_dir), hours)
     target = f"{work_dir(spark, 'report_fetch', tables_dir)}/store"
     store.write_reports(docs.select(*store.keys_of(F.col("as_of"), F.col("question")), "document"), target)
     stored = _with_as_of(store.read_reports(spark, target)).select(

@@ -46,6 +46,9 @@ MESSAGE_WITH_CORRUPT = T.StructType(
     MESSAGE.fields + [T.StructField(CORRUPT_COLUMN, T.StringType())]
 )
 
+# A JSON text holding one message parses as a one-element array of this.
+ARRAY_OF_MESSAGES = T.ArrayType(MESSAGE)
+
 # Options for every JSON parse: strict JSON, no single quotes or NaN literals.
 JSON_OPTIONS = {
     "mode": "PERMISSIVE",

@@ -8,7 +8,7 @@ closed once every partition has delivered a record at or after ``A``: the
 Per micro-batch (``foreachBatch``, idempotent by batch id):
 
 1. the batch's records are counted per arrival hour, message hour and report
-   key (``documents.arrival_cells``) and written as the batch's cell slice;
+   key (``documents.arrival_counts``) and written as the batch's cell slice;
 2. the batch's latest and earliest arrival per partition go to a progress
    slice, from which the log clock is derived;
 3. every hour after the last emitted one and up to the clock is computed
@@ -61,7 +61,7 @@ class HourlyReportStream:
         self.root = root
         self.report_store = report_store
         self.questions = (1, 2, 3) if kind == "documents" else (_QUESTION[kind],)
-        self.cells = {q: KeyedTable(root, f"cells_q{q}", _as_is) for q in self.questions}
+        self.cells = KeyedTable(root, "cells", _as_is)
         self.progress = KeyedTable(root, "progress", _as_is)
         self.output = KeyedTable(root, "emitted", _as_is)
         self.closing = KeyedTable(root, "closed_at_end", _as_is)
@@ -74,9 +74,8 @@ class HourlyReportStream:
         spark = batch.sparkSession
         messages = parse.parse_log(batch, keep=("partition", "offset", "timestamp")).persist()
         try:
-            cells = documents.arrival_cells(messages)
-            for q in self.questions:
-                self.cells[q].write_slice(cells[q], batch_id)
+            counts = documents.arrival_counts(messages).where(F.col("q").isin(*self.questions))
+            self.cells.write_slice(counts, batch_id)
             arrivals = batch.groupBy("partition").agg(
                 F.max(epoch_ms(F.col("timestamp"))).alias("last_ms"),
                 F.min(epoch_ms(F.col("timestamp"))).alias("first_ms"),
@@ -116,20 +115,19 @@ class HourlyReportStream:
                 latest = got if latest is None else max(latest, got)
         return latest
 
-    def _all_cells(self, spark: SparkSession, upto: int | None) -> dict[int, DataFrame]:
-        cells = {}
-        for q in self.questions:
-            rows = self.cells[q].slices(spark, before=None if upto is None else upto + 1)
-            cells[q] = rows.drop("batch_id")
-        return cells
+    def _all_cells(self, spark: SparkSession, upto: int | None) -> DataFrame:
+        rows = self.cells.slices(spark, before=None if upto is None else upto + 1)
+        return rows.drop("batch_id")
 
     def _reports(self, spark: SparkSession, lo: int, hi: int, upto: int | None) -> DataFrame:
         hours = documents.hour_range(spark, lo, hi)
-        cells = self._all_cells(spark, upto)
+        counts = self._all_cells(spark, upto)
         if self.kind == "documents":
-            return documents.documents_for_hours(cells, hours)
+            return documents.documents_for_hours(counts, hours)
+        question = self.questions[0]
+        cells = {question: documents.split_counts(counts, ["t_h", "m_h"])[question]}
         with_ms = hours.select("as_of", epoch_ms(F.col("as_of")).alias("as_of_ms"))
-        tidy = documents.hour_reports(cells, with_ms)[self.questions[0]]
+        tidy = documents.hour_reports(cells, with_ms)[question]
         as_of = F.timestamp_millis(F.col("as_of_ms")).alias("as_of")
         return tidy.select(as_of, *[c for c in tidy.columns if c != "as_of_ms"])
 

@@ -23,7 +23,7 @@ def test_no_python_in_the_plan(spark, sf001, job):
 
 def test_message_struct_is_parsed_once(spark, sf001):
     plan = executed_plan(batch.message_time(spark, sf001))
-    assert plan.count("from_json(StructField(mtime") == 1
+    assert plan.count("StructField(mtime,LongType") == 1
 
 
 def test_latest_version_is_limited_before_the_shuffle(spark, sf001):

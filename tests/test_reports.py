@@ -110,7 +110,7 @@ def test_an_hour_without_messages_has_empty_statistics(edge):
 def test_all_hours_count_only_arrived_records(spark, edge):
     # Every edge message arrived at 04:30, so the 04:00 run sees nothing and the 05:00 run sees them all.
     hours = documents.hour_range(spark, ms("2026-06-03T04:00:00"), ms("2026-06-03T05:00:00"))
-    got = documents.documents_for_hours(documents.arrival_cells(edge), hours).collect()
+    got = documents.documents_for_hours(documents.arrival_counts(edge), hours).collect()
     by_hour = {(r["as_of"].hour, r["question"]): json.loads(r["document"])["statistics"] for r in got}
     assert by_hour[(4, 1)] == []
     assert by_hour[(5, 1)] == [{"ca": 1}, {"de": 2}, {"us": 4}]

@@ -112,7 +112,7 @@ def test_hourly_documents_equal_the_batch_pass(spark, log_chunks, scratch):
     job.run(spark, source, checkpoint)
     job.finish(spark)
     got = job.result(spark)
-    cells = documents.arrival_cells(parse.parse_log(log, keep=("partition", "offset", "timestamp")))
+    cells = documents.arrival_counts(parse.parse_log(log, keep=("partition", "offset", "timestamp")))
     expected = documents.documents_for_hours(cells, documents.log_hours(log))
     assert got.count() == expected.count() == 219
     assert _rows(got.select("as_of", "question", "document")) == _rows(expected.select("as_of", "question", "document"))
