@@ -18,7 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rsvpkit.functions.messages import hour_floor_ms, instant
+from rsvpkit.functions.messages import epoch_ms, hour_floor_ms, instant
+from rsvpkit.schema import HOUR_MS
 
 
 def events_per_country(messages: DataFrame) -> DataFrame:
@@ -134,3 +135,28 @@ def country_hourly_counts(messages: DataFrame) -> DataFrame:
         .groupBy("group_country", "hour_start")
         .agg(F.count(F.lit(1)).alias("count"))
     )
+
+
+def late_arrivals(messages: DataFrame) -> DataFrame:
+    """Per UTC arrival hour, messages by how late they arrived relative to their mtime.
+
+    ``lag`` buckets: ``on_time`` (under an hour: every hourly run that covers
+    the message sees it), ``within_window`` (one to seven hours: some covering
+    runs miss it, later ones count it) and ``missed`` (seven hours or more: no
+    run's six-hour window still covers it), plus ``ahead`` for mtimes after
+    arrival and ``no_time`` for messages without one.  ``messages`` must carry
+    the log ``timestamp``.  This is the data that decides how far back a
+    report window must reach.
+    """
+    lag = epoch_ms(F.col("timestamp")) - F.col("mtime")
+    bucket = (
+        F.when(F.col("mtime").isNull(), F.lit("no_time"))
+        .when(lag < 0, F.lit("ahead"))
+        .when(lag < F.lit(HOUR_MS), F.lit("on_time"))
+        .when(lag < F.lit(7 * HOUR_MS), F.lit("within_window"))
+        .otherwise(F.lit("missed"))
+    )
+    arrival_hour = F.timestamp_millis(hour_floor_ms(epoch_ms(F.col("timestamp"))))
+    return messages.groupBy(arrival_hour.alias("arrival_hour"), bucket.alias("lag")).agg(
+        F.count(F.lit(1)).alias("count")
+    )
