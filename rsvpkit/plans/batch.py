@@ -121,9 +121,15 @@ def parsed_message_store(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_parsed_store(rows: DataFrame, target: str) -> None:
     """Write flat messages partitioned by UTC message date, replacing the table."""
-    dated = parse.with_message_date(rows)
-    # One shuffle clusters each date's rows so every date writes a few large files.
-    dated.repartition("message_date").write.mode("overwrite").partitionBy("message_date").parquet(target)
+    # No shuffle: a log split holds a stretch of offsets, so each task writes
+    # files for the one or two dates it covers; the record cap bounds file size.
+    (
+        parse.with_message_date(rows)
+        .write.mode("overwrite")
+        .option("maxRecordsPerFile", 5_000_000)
+        .partitionBy("message_date")
+        .parquet(target)
+    )
 
 
 def read_parsed_store(spark: SparkSession, target: str) -> DataFrame:

@@ -123,8 +123,10 @@ def write_reports(documents: DataFrame, store: str) -> None:
     (INT) and ``document``.  Dynamic partition overwrite touches only the
     partitions present in ``documents``.
     """
+    # Documents are small: one task per report key writes each key's single file.
     (
         documents.select("document", *REPORT_KEYS)
+        .repartition(*REPORT_KEYS)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*REPORT_KEYS)

@@ -121,7 +121,11 @@ class HourlyReportStream:
 
     def _reports(self, spark: SparkSession, lo: int, hi: int, upto: int | None) -> DataFrame:
         hours = documents.hour_range(spark, lo, hi)
-        counts = self._all_cells(spark, upto)
+        # Only cells that can feed hours lo..hi are read; Parquet statistics skip the rest.
+        counts = self._all_cells(spark, upto).where(
+            (F.col("m_h") >= F.lit(lo - 7 * HOUR_MS)) & (F.col("m_h") <= F.lit(hi - 2 * HOUR_MS))
+            & (F.col("t_h") <= F.lit(hi - HOUR_MS))
+        )
         if self.kind == "documents":
             return documents.documents_for_hours(counts, hours)
         question = self.questions[0]
