@@ -137,6 +137,17 @@ def read_parsed_store(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(target).select(*PARSED_COLUMNS, F.col("message_date").cast("date"))
 
 
+def stored_window(spark: SparkSession, target: str, as_of: AsOf, hours: int) -> DataFrame:
+    """Messages of one report window read from the parsed store.
+
+    The date predicate prunes every folder outside the window and the mtime
+    bounds reach the Parquet reader, so a report reads hours of data rather
+    than the whole log: the way to run reports at scale.
+    """
+    lo, hi = windows.bounds(as_of, hours)
+    return windows.window(read_parsed_store(spark, target).where(windows.date_range(lo, hi)), as_of, hours)
+
+
 # --- keyed tables -------------------------------------------------------------
 
 

@@ -30,7 +30,7 @@ from rsvpkit.functions.messages import epoch_ms
 from rsvpkit.operators import documents, parse
 from rsvpkit.schema import HOUR_MS
 from rsvpkit.sources import store
-from rsvpkit.sources.log import LogSource, read_log_stream
+from rsvpkit.sources.log import LogSource, read_log_stream, spread_small_scan
 from rsvpkit.sources.store import KeyedTable
 from rsvpkit.streaming.runner import start
 
@@ -72,7 +72,7 @@ class HourlyReportStream:
         if batch.isEmpty():
             return
         spark = batch.sparkSession
-        messages = parse.parse_log(batch, keep=("partition", "offset", "timestamp")).persist()
+        messages = parse.parse_log(spread_small_scan(batch), keep=("partition", "offset", "timestamp")).persist()
         try:
             counts = documents.arrival_counts(messages).where(F.col("q").isin(*self.questions))
             self.cells.write_slice(counts, batch_id)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rsvpkit.operators import parse, tables
 from rsvpkit.schema import TABLE_COLUMNS
-from rsvpkit.sources.log import LogSource, read_log_stream
+from rsvpkit.sources.log import LogSource, read_log_stream, spread_small_scan
 from rsvpkit.sources.store import KeyedTable
 from rsvpkit.streaming.runner import start
 
@@ -69,7 +69,7 @@ class KeyedTableStream:
         """Write this batch's slice of every table; empty batches write nothing."""
         if batch.isEmpty():
             return
-        messages = parse.parse_log(batch).persist()
+        messages = parse.parse_log(spread_small_scan(batch)).persist()
         try:
             for name in self.names:
                 self.tables[name].write_slice(self._batch_rows(messages, name, batch_id), batch_id)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rsvpkit.operators import parse, tables
 from rsvpkit.schema import PARSED_COLUMNS
-from rsvpkit.sources.log import LogSource, read_log_stream
+from rsvpkit.sources.log import LogSource, read_log_stream, spread_small_scan
 from rsvpkit.sources.store import KeyedTable
 from rsvpkit.streaming.runner import start
 
@@ -55,7 +55,7 @@ class IngestCounter:
         self.slices = KeyedTable(root, "ingest_counts", lambda rows: rows)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        counts = parse.partition_counts(batch).select("partition", "records", "messages")
+        counts = parse.partition_counts(spread_small_scan(batch)).select("partition", "records", "messages")
         self.slices.write_slice(counts, batch_id)
 
     def run(self, spark: SparkSession, source: LogSource, checkpoint: str, trigger: dict | None = None):

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from conftest import log_frame, message, ms, wrapped
@@ -104,3 +106,37 @@ def test_partition_counts(spark):
     rows = {r["partition"]: r.asDict() for r in parse.partition_counts(log).collect()}
     assert rows[0] == {"partition": 0, "records": 2, "messages": 1, "min_offset": 5, "max_offset": 9}
     assert rows[1]["messages"] == 0
+
+
+# Invented messages with arbitrary text and ids; Python's json module is the reference decoder.
+_TEXT = st.one_of(st.none(), st.text(max_size=30))
+
+
+@settings(max_examples=15, deadline=None)
+@given(
+    st.lists(
+        st.tuples(
+            st.one_of(st.none(), st.integers(min_value=-(2**62), max_value=2**62)),
+            st.one_of(st.none(), st.text(alphabet="0123456789ab", max_size=22), st.integers(0, 10**15)),
+            _TEXT,
+            _TEXT,
+            st.one_of(st.none(), st.lists(st.one_of(st.none(), st.text(max_size=12)), max_size=4)),
+            st.booleans(),
+        ),
+        min_size=1,
+        max_size=15,
+    )
+)
+def test_parse_matches_python_json(spark, rows):
+    payloads = []
+    for mtime, event_id, name, city, topics, wrap in rows:
+        obj = message(mtime, event_id, name=name, city=city, topics=topics)
+        text = json.dumps(obj, ensure_ascii=False)
+        payloads.append(wrapped(text) if wrap else text.encode("utf-8"))
+    parsed = _parsed(spark, payloads)
+    for i, (mtime, event_id, name, city, topics, _) in enumerate(rows):
+        r = parsed[i]
+        assert r["mtime"] == mtime
+        assert r["event_id"] == (None if event_id is None else str(event_id))
+        assert (r["event_name"], r["group_city"]) == (name, city)
+        assert r["topic_names"] == (None if topics is None else list(topics))

@@ -32,8 +32,11 @@ def test_latest_version_is_limited_before_the_shuffle(spark, sf001):
 
 
 def test_parsed_store_prunes_dates_and_pushes_time(spark, sf001):
-    stored = batch.parsed_message_store(spark, sf001)
-    lo, hi = windows.bounds(batch.REPORT_AS_OF, 6)
-    plan = executed_plan(windows.window(stored.where(windows.date_range(lo, hi)), batch.REPORT_AS_OF, 6))
+    batch.parsed_message_store(spark, sf001)
+    target = f"{batch.work_dir(spark, 'parsed_messages', sf001)}/messages"
+    window = batch.stored_window(spark, target, batch.REPORT_AS_OF, 6)
+    plan = executed_plan(window)
     assert "PartitionFilters: [isnotnull(message_date" in plan
     assert "GreaterThanOrEqual(mtime," in plan
+    direct = windows.window(batch.messages(spark, sf001), batch.REPORT_AS_OF, 6)
+    assert sorted(r["offset"] for r in window.collect()) == sorted(r["offset"] for r in direct.collect())

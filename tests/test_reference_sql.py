@@ -44,15 +44,19 @@ def _sorted(rows):
     return sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
 
 
-@pytest.fixture(scope="module")
-def duck(sf001):
+def _duck_for(folder):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for table in TABLES:
-        con.execute(f"CREATE VIEW {table} AS SELECT * FROM '{sf001}/{table}.parquet'")
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM '{folder}/{table}.parquet'")
     return con
 
 
+@pytest.fixture(scope="module")
+def duck(sf001):
+    return _duck_for(sf001)
+
+
 @pytest.mark.parametrize("name", available())
 def test_job_equals_reference_sql(spark, duck, sf001, name):
     got = _sorted(_job(name)(spark, sf001).collect())
@@ -61,6 +65,19 @@ def test_job_equals_reference_sql(spark, duck, sf001, name):
     assert got == want
 
 
+# The odd tables repeat keys and rows and hold nulls; the parse and version rules matter most there.
+ODD_JOBS = ["parse_messages", "corrupt_records", "events_by_group_table", "groups_by_city_table", "report_documents",
+            "top_topic_per_country", "groups_per_state", "event_store_merge", "report_fetch"]
+
+
+@pytest.mark.parametrize("name", ODD_JOBS)
+def test_job_equals_reference_sql_on_odd_tables(spark, data_root, name):
+    folder = f"{data_root}/odd"
+    got = _sorted(_job(name)(spark, folder).collect())
+    want = _sorted(_duck_for(folder).execute(reference_sql(name)).fetchall())
+    assert got == want
+
+
 def test_approx_distinct_is_within_its_bound(spark, sf001):
     exact = {r[0]: r[1] for r in batch.distinct_events_per_country(spark, sf001).collect()}
     approx = {r[0]: r[1] for r in batch.approx_distinct_events_per_country(spark, sf001).collect()}
