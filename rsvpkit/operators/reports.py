@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rsvpkit.functions.messages import epoch_ms, hour_floor_ms, instant
+from rsvpkit.operators.windows import bounds
 from rsvpkit.schema import HOUR_MS
 
 
@@ -137,6 +138,17 @@ def country_hourly_counts(messages: DataFrame) -> DataFrame:
     )
 
 
+def events_per_country_from_hours(hourly: DataFrame, as_of, hours: int = 6) -> DataFrame:
+    """Report 1 summed from ``country_hourly_counts`` cells instead of messages.
+
+    The window is whole hours, so the cells inside it add up to exactly the
+    report; a small hourly table then answers any report hour.
+    """
+    lo, hi = bounds(as_of, hours)
+    inside = (epoch_ms(F.col("hour_start")) >= F.lit(lo)) & (epoch_ms(F.col("hour_start")) < F.lit(hi))
+    return hourly.where(inside).groupBy("group_country").agg(F.sum("count").cast("bigint").alias("count"))
+
+
 def late_arrivals(messages: DataFrame) -> DataFrame:
     """Per UTC arrival hour, messages by how late they arrived relative to their mtime.
 

@@ -156,3 +156,24 @@ def keys_of(as_of_col: Column, question_col: Column) -> list[Column]:
         utc_date(ms).alias("report_date"),
         utc_hour(ms).alias("report_hour"),
     ]
+
+
+QUESTIONS = ("1", "2", "3")
+
+
+def stored_report(spark: SparkSession, store: str, question: str, as_of_ts: Column) -> DataFrame:
+    """The stored document of one question for the report hour ``as_of_ts``.
+
+    ``question`` is the number as asked; anything but ``"1"``, ``"2"`` or
+    ``"3"`` raises ``ValueError``.  A report never stored gives zero rows.
+    The key filter prunes the store to one partition.
+    """
+    if question not in QUESTIONS:
+        raise ValueError("Wrong number of question")
+    ms = epoch_ms(as_of_ts)
+    wanted = (
+        (F.col("question") == F.lit(int(question)))
+        & (F.col("report_date") == utc_date(ms))
+        & (F.col("report_hour") == utc_hour(ms))
+    )
+    return read_reports(spark, store).where(wanted).select("document")

@@ -114,3 +114,9 @@ def test_all_hours_count_only_arrived_records(spark, edge):
     by_hour = {(r["as_of"].hour, r["question"]): json.loads(r["document"])["statistics"] for r in got}
     assert by_hour[(4, 1)] == []
     assert by_hour[(5, 1)] == [{"ca": 1}, {"de": 2}, {"us": 4}]
+
+
+def test_report_one_from_hourly_cells(edge):
+    from_cells = reports.events_per_country_from_hours(reports.country_hourly_counts(edge), AS_OF).collect()
+    direct = reports.events_per_country(windows.window(edge, AS_OF, 6)).collect()
+    assert sorted(map(tuple, from_cells)) == sorted(map(tuple, direct))

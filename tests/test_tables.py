@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.sql import functions as F
+
 from conftest import log_frame, message, ms, wrapped
 from rsvpkit.operators import lookups, merge, parse, tables
+from rsvpkit.sources import store
 
 T = "2026-06-03T02:00:00"
 
@@ -99,3 +103,17 @@ def test_event_store_merge_keeps_stored_only_rows_and_is_idempotent(spark):
     assert names == {10: "stored newer", 11: "log newer", 12: "stored only", 13: "log tie", 14: "log only"}
     twice = merge.merge_event_store(once, versions)
     assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect()))
+
+
+def test_report_store_round_trip_and_bad_numbers(spark, scratch):
+    as_of = F.lit("2026-06-03 05:00:00").cast("timestamp")
+    docs = spark.createDataFrame([(1, '{"a": 1}'), (2, '{"b": 2}')], "question int, document string")
+    store.write_reports(docs.select(*store.keys_of(as_of, F.col("question")), "document"), scratch)
+    again = spark.createDataFrame([(1, '{"a": 3}')], "question int, document string")
+    store.write_reports(again.select(*store.keys_of(as_of, F.col("question")), "document"), scratch)
+    assert [r[0] for r in store.stored_report(spark, scratch, "1", as_of).collect()] == ['{"a": 3}']
+    assert [r[0] for r in store.stored_report(spark, scratch, "2", as_of).collect()] == ['{"b": 2}']
+    later = F.lit("2026-06-03 06:00:00").cast("timestamp")
+    assert store.stored_report(spark, scratch, "1", later).count() == 0
+    with pytest.raises(ValueError, match="Wrong number of question"):
+        store.stored_report(spark, scratch, "4", as_of)
