@@ -54,11 +54,6 @@ def payload_text(value: Column) -> Column:
     return unwrap_text(value.cast("string"))
 
 
-def is_valid_json(text: Column) -> Column:
-    """True when ``text`` as a whole is one valid JSON value (no trailing text)."""
-    return F.coalesce(F.size(as_json_array(text)) == 1, F.lit(False))
-
-
 def wrap_line(line: Column) -> Column:
     """UTF-8 bytes of a JSON string literal whose decoded content is ``line``."""
     # to_json of a one-element array is ["..."]; the literal sits between the brackets.

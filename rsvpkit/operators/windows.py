@@ -78,9 +78,3 @@ def window_labels(as_of: datetime | str | int, hours: int) -> tuple[str, str]:
     """``(time_start, time_end)`` of the window, hours taken modulo 24."""
     report_hour = (as_of_ms(as_of) // HOUR_MS) % 24
     return label(report_hour - hours - 1), label(report_hour - 1)
-
-
-def label_column(as_of_ms_col: Column, back_hours: int) -> Column:
-    """Clock label of ``as_of - back_hours`` as a column, for many report hours at once."""
-    hour = F.pmod(F.floor(as_of_ms_col / F.lit(HOUR_MS)) - F.lit(back_hours), F.lit(24))
-    return F.concat(hour.cast("string"), F.lit(":00"))

@@ -121,9 +121,6 @@ TABLE_COLUMNS = {
     "event_by_group_id": ["group_id", "event_id"] + EVENT_COLUMNS,
 }
 
-# Largest signed 64-bit integer, the upper bound of a numeric id.
-MAX_LONG = 9223372036854775807
-
 # Epoch-millisecond bounds of years 1 to 9999 (UTC), the range a timestamp holds.
 MIN_INSTANT_MS = -62135596800000
 MAX_INSTANT_MS = 253402300799999

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rsvpkit.operators import parse, tables
-from rsvpkit.schema import TABLE_COLUMNS
+from rsvpkit.schema import TABLE_COLUMNS, TABLE_KEYS
 from rsvpkit.sources.log import LogSource, read_log_stream, spread_small_scan
 from rsvpkit.sources.store import KeyedTable
 from rsvpkit.streaming.runner import start
@@ -23,15 +23,15 @@ EVENT_TABLES = ("event_by_event_id", "event_by_group_id")
 
 
 def _resolve_events_by_group(rows: DataFrame) -> DataFrame:
-    return tables.latest_per_key(rows, ["group_id", "event_id"])
+    return tables.latest_per_key(rows, TABLE_KEYS["event_by_group_id"])
 
 
 def _resolve_events_by_id(rows: DataFrame) -> DataFrame:
-    return tables.latest_per_key(rows, ["event_id"])
+    return tables.latest_per_key(rows, TABLE_KEYS["event_by_event_id"])
 
 
 def _resolve_groups(rows: DataFrame) -> DataFrame:
-    return tables.latest_per_key(rows, ["group_city", "group_id"])
+    return tables.latest_per_key(rows, TABLE_KEYS["groups_by_city_and_group_id"])
 
 
 def _resolve_cities(rows: DataFrame) -> DataFrame:
