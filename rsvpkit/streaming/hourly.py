@@ -14,7 +14,9 @@ Per micro-batch (``foreachBatch``, idempotent by batch id):
 3. every hour after the last emitted one and up to the clock is computed
    from all cell slices so far and written as the batch's output slice.
 
-A replayed batch recomputes the same three slices.  Holding per-partition
+A replayed batch recomputes the same three slices.  The source must deliver
+each partition in arrival order: Kafka does; a folder of log files must
+receive them in that order (the file source reads files by modification time).  Holding per-partition
 clocks instead of Spark's global watermark means a lagging partition delays
 the report rather than having its records dropped as late.  A bounded run
 (a replay of a finished log) ends with ``finish``, which closes the hours

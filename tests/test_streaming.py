@@ -56,15 +56,21 @@ def log_chunks(spark, sf001):
     return log, staged
 
 
+def _copy_in_order(staged: str, source_dir: str, chunks: range) -> None:
+    """Land chunk files with increasing modification times, the order the file source reads them in."""
+    for k in chunks:
+        target = shutil.copy(f"{staged}/chunk-{k}.parquet", source_dir)
+        stamp = 1_700_000_000 + k
+        os.utime(target, (stamp, stamp))
+
+
 def _feed_in_two_runs(run, log_chunks, source_dir):
     """Run a stream over the first half of the files, then again after the rest land."""
     _, staged = log_chunks
     os.makedirs(source_dir, exist_ok=True)
-    for k in range(CHUNKS // 2):
-        shutil.copy(f"{staged}/chunk-{k}.parquet", source_dir)
+    _copy_in_order(staged, source_dir, range(CHUNKS // 2))
     run()
-    for k in range(CHUNKS // 2, CHUNKS):
-        shutil.copy(f"{staged}/chunk-{k}.parquet", source_dir)
+    _copy_in_order(staged, source_dir, range(CHUNKS // 2, CHUNKS))
     run()
 
 
