@@ -35,7 +35,6 @@ from rsvpkit.schema import HOUR_MS
 QUESTION_HOURS = {1: windows.SIX_HOURS, 2: windows.THREE_HOURS, 3: windows.SIX_HOURS}
 
 
-
 def _entry_json(counts: DataFrame, by: list[str]) -> DataFrame:
     """One JSON statistics entry per ``(by..., q, k1)`` from ``keyed_counts`` rows.
 
