@@ -58,6 +58,35 @@ class KeyedTable:
         """Write one batch's rows; a replay of the same batch id overwrites the same slice."""
         rows.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
 
+    def write_slice_by(self, rows: DataFrame, batch_id: int, column: str) -> None:
+        """Write one batch's rows under ``<column>=<value>/batch_id=<n>`` folders.
+
+        Readers that filter on ``column`` then open only the folders they need;
+        dynamic partition overwrite makes a replayed batch rewrite exactly its
+        own folders.
+        """
+        (
+            rows.withColumn("batch_id", F.lit(batch_id))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(column, "batch_id")
+            .parquet(self.path)
+        )
+
+    def batch_ids(self, spark: SparkSession) -> list[int]:
+        """Batch ids of the slices written so far (folder names only, no data read)."""
+        if not path_exists(spark, self.path):
+            return []
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(self.path)
+        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        names = [status.getPath().getName() for status in fs.listStatus(hpath)]
+        return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("batch_id="))
+
+    def read_slice(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The rows of one slice."""
+        return spark.read.parquet(f"{self.path}/batch_id={batch_id}")
+
     def slices(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
         """All slices (or those with batch id below ``before``), None when nothing is written."""
         if not path_exists(spark, self.path):

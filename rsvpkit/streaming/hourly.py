@@ -9,12 +9,17 @@ Per micro-batch (``foreachBatch``, idempotent by batch id):
 
 1. the batch's records are counted per arrival hour, message hour and report
    key (``documents.arrival_counts``) and written as the batch's cell slice;
-2. the batch's latest and earliest arrival per partition go to a progress
-   slice, from which the log clock is derived;
+2. the latest and earliest arrival per partition so far (the previous
+   batch's state plus this batch) give the log clock;
 3. every hour after the last emitted one and up to the clock is computed
-   from all cell slices so far and written as the batch's output slice.
-
-A replayed batch recomputes the same three slices.  The source must deliver
+   from the cell slices that can feed it (cells are stored by message hour,
+   so other hours' folders are never opened) and written as the batch's
+   output slice;
+4. the new cumulative state, with the last emitted hour, is written as the
+   batch's progress slice, so the next batch reads one small slice rather
+   than the whole history.
+
+A replayed batch recomputes the same slices from the same previous state.  The source must deliver
 each partition in arrival order: Kafka does; a folder of log files must
 receive them in that order (the file source reads files by modification time).  Holding per-partition
 clocks instead of Spark's global watermark means a lagging partition delays
@@ -77,57 +82,56 @@ class HourlyReportStream:
         messages = parse.parse_log(spread_small_scan(batch), keep=("partition", "offset", "timestamp")).persist()
         try:
             counts = documents.arrival_counts(messages).where(F.col("q").isin(*self.questions))
-            self.cells.write_slice(counts, batch_id)
-            arrivals = batch.groupBy("partition").agg(
-                F.max(epoch_ms(F.col("timestamp"))).alias("last_ms"),
-                F.min(epoch_ms(F.col("timestamp"))).alias("first_ms"),
-            )
-            self.progress.write_slice(arrivals, batch_id)
+            self.cells.write_slice_by(counts, batch_id, "m_h")
         finally:
             messages.unpersist()
-        clock = self._clock(spark, batch_id)
-        if clock is None:
-            return
-        first_hour, closed_until = clock
-        last = self._last_emitted(spark, batch_id)
+        arrivals = batch.groupBy("partition").agg(
+            F.max(epoch_ms(F.col("timestamp"))).alias("last_ms"),
+            F.min(epoch_ms(F.col("timestamp"))).alias("first_ms"),
+        )
+        previous = self._previous_progress(spark, batch_id)
+        if previous is not None:
+            arrivals = arrivals.unionByName(previous.select("partition", "last_ms", "first_ms"))
+        progress = arrivals.groupBy("partition").agg(F.max("last_ms").alias("last_ms"), F.min("first_ms").alias("first_ms"))
+        clock = progress.agg(F.min("last_ms").alias("clock"), F.min("first_ms").alias("first")).first()
+        first_hour = hour_floor_ms_py(clock["first"]) + HOUR_MS
+        last = None if previous is None else previous.select(F.max("emitted_until")).first()[0]
         lo = first_hour if last is None else max(first_hour, last + HOUR_MS)
-        hi = hour_floor_ms_py(closed_until)
+        hi = hour_floor_ms_py(clock["clock"])
         if hi >= lo:
             self.output.write_slice(self._reports(spark, lo, hi, batch_id), batch_id)
-            self._store(self.output.slices(spark).where(F.col("batch_id") == F.lit(batch_id)))
-
-    def _clock(self, spark: SparkSession, batch_id: int) -> tuple[int, int] | None:
-        rows = self.progress.slices(spark, before=batch_id + 1)
-        if rows is None:
-            return None
-        per_partition = rows.groupBy("partition").agg(F.max("last_ms").alias("last_ms"), F.min("first_ms").alias("f"))
-        got = per_partition.agg(F.min("last_ms").alias("clock"), F.min("f").alias("first")).first()
-        if got is None or got["clock"] is None:
-            return None
-        return hour_floor_ms_py(got["first"]) + HOUR_MS, got["clock"]
-
-    def _last_emitted(self, spark: SparkSession, batch_id: int | None) -> int | None:
+            self._store(self.output.read_slice(spark, batch_id).withColumn("batch_id", F.lit(batch_id)))
+            last = hi
+        # Written last: a batch that fails before this point is replayed from the previous state.
+        self.progress.write_slice(progress.withColumn("emitted_until", F.lit(last).cast("bigint")), batch_id)
+
+    def _previous_progress(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+        """The cumulative per-partition arrival state after the latest batch before ``batch_id``."""
+        earlier = [b for b in self.progress.batch_ids(spark) if b < batch_id]
+        return self.progress.read_slice(spark, earlier[-1]) if earlier else None
+
+    def _last_emitted(self, spark: SparkSession) -> int | None:
+        """The last report hour emitted by any batch or by the end-of-log close."""
+        ids = self.progress.batch_ids(spark)
         latest = None
-        for table, before in ((self.output, batch_id), (self.closing, None)):
-            rows = table.slices(spark, before=before)
-            if rows is None:
-                continue
-            got = rows.agg(F.max(epoch_ms(F.col("as_of"))).alias("m")).first()["m"]
+        if ids:
+            latest = self.progress.read_slice(spark, ids[-1]).select(F.max("emitted_until")).first()[0]
+        closed = self.closing.slices(spark)
+        if closed is not None:
+            got = closed.agg(F.max(epoch_ms(F.col("as_of")))).first()[0]
             if got is not None:
                 latest = got if latest is None else max(latest, got)
         return latest
 
-    def _all_cells(self, spark: SparkSession, upto: int | None) -> DataFrame:
+    def _all_cells(self, spark: SparkSession, upto: int | None, lo: int, hi: int) -> DataFrame:
+        """Cells that can feed report hours ``lo..hi``; the m_h folders outside are never opened."""
         rows = self.cells.slices(spark, before=None if upto is None else upto + 1)
-        return rows.drop("batch_id")
+        inside = (F.col("m_h") >= F.lit(lo - 7 * HOUR_MS)) & (F.col("m_h") <= F.lit(hi - 2 * HOUR_MS))
+        return rows.where(inside & (F.col("t_h") <= F.lit(hi - HOUR_MS))).drop("batch_id")
 
     def _reports(self, spark: SparkSession, lo: int, hi: int, upto: int | None) -> DataFrame:
         hours = documents.hour_range(spark, lo, hi)
-        # Only cells that can feed hours lo..hi are read; Parquet statistics skip the rest.
-        counts = self._all_cells(spark, upto).where(
-            (F.col("m_h") >= F.lit(lo - 7 * HOUR_MS)) & (F.col("m_h") <= F.lit(hi - 2 * HOUR_MS))
-            & (F.col("t_h") <= F.lit(hi - HOUR_MS))
-        )
+        counts = self._all_cells(spark, upto, lo, hi)
         if self.kind == "documents":
             return documents.documents_for_hours(counts, hours)
         question = self.questions[0]
@@ -149,13 +153,15 @@ class HourlyReportStream:
         ``until_ms`` defaults to the first report hour whose window ends after
         the last arrival: last arrival hour + 2h.
         """
-        rows = self.progress.slices(spark)
-        if rows is None:
+        ids = self.progress.batch_ids(spark)
+        if not ids:
             return
-        got = rows.agg(F.min("first_ms").alias("first"), F.max("last_ms").alias("last")).first()
+        got = self.progress.read_slice(spark, ids[-1]).agg(
+            F.min("first_ms").alias("first"), F.max("last_ms").alias("last")
+        ).first()
         first_hour = hour_floor_ms_py(got["first"]) + HOUR_MS
         until = until_ms if until_ms is not None else hour_floor_ms_py(got["last"]) + 2 * HOUR_MS
-        last = self._last_emitted(spark, None)
+        last = self._last_emitted(spark)
         lo = first_hour if last is None else max(first_hour, last + HOUR_MS)
         if until >= lo:
             self.closing.write_slice(self._reports(spark, lo, until, None), 0)
