@@ -40,8 +40,17 @@ def merge_order() -> list:
 
 
 def merge_event_store(stored: DataFrame, log_versions: DataFrame) -> DataFrame:
-    """The merged table: one row per key of either side, all columns from the winner."""
-    old = stored.select(
+    """The merged table: one row per key of either side, all columns from the winner.
+
+    Only stored rows whose key the log touches are ranked against the log's
+    versions; the others (most of a large store) pass through a semi- and an
+    anti-join on the log's distinct keys, which adaptive execution broadcasts
+    when they are small, so the untouched store is neither shuffled nor sorted.
+    """
+    keys = log_versions.select("group_id", "event_id").distinct()
+    touched = stored.join(keys, ["group_id", "event_id"], "left_semi")
+    untouched = stored.join(keys, ["group_id", "event_id"], "left_anti").select(*STORE_COLUMNS)
+    old = touched.select(
         *[F.col(c) for c in STORE_COLUMNS],
         F.lit(False).alias("_from_log"),
         F.lit(None).cast("int").alias("partition"),
@@ -49,4 +58,4 @@ def merge_event_store(stored: DataFrame, log_versions: DataFrame) -> DataFrame:
     )
     new = log_versions.select(*STORE_COLUMNS, F.lit(True).alias("_from_log"), "partition", "offset")
     winners = latest_per_key(old.unionByName(new), ["group_id", "event_id"], merge_order())
-    return winners.select(*STORE_COLUMNS)
+    return winners.select(*STORE_COLUMNS).unionByName(untouched)
