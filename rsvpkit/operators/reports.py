@@ -73,7 +73,7 @@ def groups_per_state(messages: DataFrame, country: str | None = None, distinct:
 
     By default each record adds its group name (repeats kept, null names
     skipped, so a state may list ``[]``), across all countries.  ``country``
-    keeps one country only (``"us"`` gives the documented US report) and
+    keeps one country only (``"us"`` gives a US-only report) and
     ``distinct`` lists each name once.  Names are first counted per
     ``(state, name)`` so the shuffle carries one row per distinct name rather
     than one per message.

@@ -10,8 +10,8 @@ Two modes exist:
 * ``absolute`` (default): the bounds are instants, compared with the raw
   millisecond ``mtime`` so the filter can be pushed into a Parquet scan.
 * ``hour_of_day``: only the clock hour of ``mtime`` is compared, so the same
-  hours of every day the log holds are in.  This is how the original hourly job
-  computed its reports.
+  hours of every day the log holds are in, as a job that looks at the hour of
+  day alone would count them.
 """
 
 from __future__ import annotations

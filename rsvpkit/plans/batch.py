@@ -289,7 +289,7 @@ def groups_per_state_hour_of_day(spark: SparkSession, tables_dir: str, as_of: As
 
 
 def groups_per_us_state(spark: SparkSession, tables_dir: str, as_of: AsOf = REPORT_AS_OF) -> DataFrame:
-    """Report 2 as documented: distinct group names per US state."""
+    """Report 2 for US states only, each group name once."""
     return reports.groups_per_state(_in_window(spark, tables_dir, 3, "absolute", as_of), country="us", distinct=True)
 
 
