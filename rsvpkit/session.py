@@ -25,31 +25,38 @@ def apply_recommended(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
-
-    Jobs keep their stream checkpoints and written tables under it, so an
-    executor or driver lost mid-run resumes from files every node can read.
-    When the setting is absent on a local-mode session (a single machine),
-    a fresh folder is made and set; a cluster session without it is an error.
+    """This application's folder under the cluster's shared checkpoint folder.
+
+    Spark gives each application its own subfolder of ``spark.checkpoint.dir``;
+    jobs keep their stream checkpoints and written tables there, so an
+    executor lost mid-run resumes from files every node can read, and a new
+    application never picks up state an earlier one (or an earlier version
+    of the code) left behind.  When the setting is absent on a local-mode
+    session (a single machine) a fresh folder is made and set; a cluster
+    session without it is an error.
     """
     sc = spark.sparkContext
-    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    root = sc.getCheckpointDir()
     if not root:
-        if not sc.master.startswith("local"):
+        configured = sc.getConf().get("spark.checkpoint.dir", None)
+        if configured:
+            sc.setCheckpointDir(configured)
+        elif sc.master.startswith("local"):
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="rsvpkit-"))
+        else:
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a folder shared by the cluster "
                 "before running jobs that keep state"
             )
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="rsvpkit-"))
         root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
 def work_dir(spark: SparkSession, job: str, source: str) -> str:
-    """A stable folder for one job over one input, under the checkpoint root.
+    """The folder of one job over one input, under this application's checkpoint folder.
 
-    The same job over the same input always maps to the same folder, so a
-    restarted run resumes from its own checkpoint instead of starting over.
+    Within an application the same job over the same input maps to the same
+    folder, so running a stream job again resumes from its own checkpoint.
     """
     tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/rsvpkit/{job}/{tag}"
