@@ -4,8 +4,8 @@ Each function takes ``(spark, tables_dir)``, reads ``rsvp_log.parquet`` (or
 ``feed_lines.parquet``) of that folder as a stream from the earliest record,
 keeps its checkpoint and output under the session's shared checkpoint folder,
 processes everything available and returns the final table it maintains.
-Calling a function again resumes from its checkpoint: nothing already
-committed is processed or emitted twice.
+Calling a function again in the same application resumes from its
+checkpoint: nothing already committed is processed or emitted twice.
 """
 
 from __future__ import annotations
