@@ -29,7 +29,7 @@ def read_feed_stream(spark: SparkSession, path: str, fmt: str = "parquet", max_f
     reader = spark.readStream.option("maxFilesPerTrigger", str(max_files_per_trigger))
     path = stream_path(spark, path)
     if fmt == "text":
-        files = reader.option("wholetext", "true").text(path)
+        files = reader.text(path, wholetext=True)
         numbered = files.select(
             F.input_file_name().alias("file_name"),
             F.posexplode(F.split(F.regexp_replace("value", "\n$", ""), "\n")).alias("pos", "line"),

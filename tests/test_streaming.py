@@ -187,3 +187,24 @@ def test_feed_publishing_round_trip_and_restart(spark, sf001, scratch):
     assert _rows(back) == _rows(expected.select("file_name", "line_no", "line"))
     one = json.loads(bytes(published.first()["value"]).decode("utf-8"))
     assert isinstance(one, str)
+
+
+def test_raw_landed_files_are_numbered_from_one(spark, scratch):
+    # Invented landed lines: JSON, an empty keep-alive, spaces and a truncated message.
+    landed = f"{scratch}/raw"
+    os.makedirs(landed)
+    with open(f"{landed}/a.jsonl", "w", encoding="utf-8") as out:
+        out.write('{"mtime": 1, "event": {"event_name": "Café"}}\n\n   \n{"mtime": 2, "ev\n')
+    with open(f"{landed}/b.jsonl", "w", encoding="utf-8") as out:
+        out.write('{"mtime": 3}\n')
+    publisher = FeedPublisher(f"{scratch}/log")
+    publisher.run(read_feed_stream(spark, landed, fmt="text"), f"{scratch}/checkpoint")
+    back = publisher.published(spark).select(
+        F.regexp_extract("file_name", r"([ab])\.jsonl$", 1).alias("f"), "line_no", payload_text(F.col("value")).alias("line")
+    )
+    assert sorted(map(tuple, back.collect())) == [
+        ("a", 1, '{"mtime": 1, "event": {"event_name": "Café"}}'),
+        ("a", 3, "   "),
+        ("a", 4, '{"mtime": 2, "ev'),
+        ("b", 1, '{"mtime": 3}'),
+    ]
