@@ -3,7 +3,8 @@
 Each record's payload is unwrapped (see ``functions.envelope``) and parsed once
 against the message schema.  Parsing is permissive: a field that is missing,
 null or of the wrong JSON type is null while the others survive, and a JSON
-number in a text field reads as its literal digits.  Text that is not a JSON
+number in a text field reads as its literal digits (Spark's parser reads a
+boolean, object or array in a text field as its JSON text).  Text that is not a JSON
 object gives a row whose message fields are all null, so one row per record
 always comes out and ``(partition, offset)`` stays the record's identity.
 """

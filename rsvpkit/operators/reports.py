@@ -149,6 +149,29 @@ def events_per_country_from_hours(hourly: DataFrame, as_of, hours: int = 6) -> D
     return hourly.where(inside).groupBy("group_country").agg(F.sum("count").cast("bigint").alias("count"))
 
 
+def group_share(messages: DataFrame) -> DataFrame:
+    """Messages per UTC message hour, country and group, with the group's share of its country.
+
+    Watches the skew a few busy groups put on the per-state and per-topic
+    reports.  Counts are combined map-side per (hour, country, group) before
+    the country totals are taken over the already-small result.
+    """
+    per_group = (
+        messages.where(
+            F.col("mtime").isNotNull() & F.col("group_country").isNotNull() & F.col("group_id").isNotNull()
+        )
+        .select(
+            instant(hour_floor_ms(F.col("mtime"))).alias("hour_start"), "group_country", "group_id"
+        )
+        .where(F.col("hour_start").isNotNull())
+        .groupBy("hour_start", "group_country", "group_id")
+        .agg(F.count(F.lit(1)).alias("count"))
+    )
+    country = Window.partitionBy("hour_start", "group_country")
+    with_total = per_group.withColumn("country_count", F.sum("count").over(country))
+    return with_total.withColumn("share", F.col("count") / F.col("country_count"))
+
+
 def late_arrivals(messages: DataFrame) -> DataFrame:
     """Per UTC arrival hour, messages by how late they arrived relative to their mtime.
 

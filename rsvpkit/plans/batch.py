@@ -332,6 +332,11 @@ def country_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.country_hourly_counts(messages(spark, tables_dir))
 
 
+def hot_group_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each group's messages per hour and its share of its country's messages that hour."""
+    return reports.group_share(messages(spark, tables_dir))
+
+
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages per arrival hour by lateness: what each hourly run could and could not count."""
     return reports.late_arrivals(messages(spark, tables_dir, keep=("partition", "offset", "timestamp")))
