@@ -11,9 +11,11 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import log_frame, message, ms, wrapped
 from rsvpkit.operators import documents, parse, reports, windows
+from rsvpkit.plans import batch
 
 AS_OF = "2026-06-03T05:00:00+00:00"
 ARRIVED = "2026-06-03T04:30:00"
@@ -120,3 +122,15 @@ def test_report_one_from_hourly_cells(edge):
     from_cells = reports.events_per_country_from_hours(reports.country_hourly_counts(edge), AS_OF).collect()
     direct = reports.events_per_country(windows.window(edge, AS_OF, 6)).collect()
     assert sorted(map(tuple, from_cells)) == sorted(map(tuple, direct))
+
+
+def test_group_shares_add_up_per_country_hour(spark, sf001):
+    shares = batch.hot_group_share(spark, sf001)
+    totals = shares.groupBy("hour_start", "group_country").agg(F.sum("share").alias("s"), F.sum("count").alias("n"),
+                                                                F.max("country_count").alias("c"))
+    assert totals.where((F.abs(F.col("s") - 1) > 1e-9) | (F.col("n") != F.col("c"))).count() == 0
+
+
+def test_late_arrival_buckets_cover_every_message(spark, sf001):
+    late = batch.late_arrivals(spark, sf001).agg(F.sum("count")).first()[0]
+    assert late == spark.read.parquet(f"{sf001}/rsvp_log.parquet").count()
