@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from conftest import log_frame, message, ms, wrapped
 from rsvpkit.operators import lookups, merge, parse, tables
+from rsvpkit.plans import batch
 from rsvpkit.sources import store
 
 T = "2026-06-03T02:00:00"
@@ -117,3 +118,12 @@ def test_report_store_round_trip_and_bad_numbers(spark, scratch):
     assert store.stored_report(spark, scratch, "1", later).count() == 0
     with pytest.raises(ValueError, match="Wrong number of question"):
         store.stored_report(spark, scratch, "4", as_of)
+
+
+def test_event_store_job_replaces_the_table_and_reruns_change_nothing(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    first = sorted(map(repr, map(tuple, batch.event_store_merge(spark, folder).collect())))
+    second = sorted(map(repr, map(tuple, batch.event_store_merge(spark, folder).collect())))
+    assert first == second
+    stored = spark.read.parquet(f"{folder}/event_store.parquet").count()
+    assert len(first) >= stored
