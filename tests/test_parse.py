@@ -1,4 +1,7 @@
-"""Parsing log payloads into flat messages, and the checks built on it."""
+"""Parsing log payloads into flat messages, and the checks built on it.
+
+Payloads here are invented for the tests, malformed ones on purpose.
+"""
 
 from __future__ import annotations
 

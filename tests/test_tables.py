@@ -1,4 +1,7 @@
-"""The version rule, the keyed tables, the lookups and the event-store merge."""
+"""The version rule, the keyed tables, the lookups and the event-store merge.
+
+Messages, requests and stored events here are invented for the tests.
+"""
 
 from __future__ import annotations
 
