@@ -15,8 +15,9 @@ from rsvpkit.llm.storage import saved
 
 WORDS = 5
 SIMILARITY = 0.8
-# Shingles are counted by hash bucket: a fixed number of counts, whatever the corpus.
-COUNT_BUCKETS = 1 << 16
+# Shingles are counted by hash bucket: a fixed number of counts, small enough to be
+# a constant in the plan.  Shingles that are common in the corpus stand out in them.
+COUNT_BUCKETS = 1 << 12
 # 64-bit cells of the filter that spares reading lines which nothing resembles.
 FILTER_CELLS = 1 << 17
 
@@ -27,7 +28,8 @@ def _lines(documents: DataFrame) -> DataFrame:
     """Every line with at least ``WORDS`` words: its place and its words in lower case."""
     lines = documents.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     words = F.filter(F.split(F.lower("line"), r"\s+"), lambda word: word != "")
-    return lines.select(*LINE, words.alias("words")).where(F.size("words") >= WORDS)
+    # Explode_outer keeps later filters from computing the words again, here and below.
+    return lines.select(*LINE, F.explode_outer(F.array(words)).alias("words")).where(F.size("words") >= WORDS)
 
 
 def _shingles() -> Column:
@@ -37,12 +39,12 @@ def _shingles() -> Column:
 
 
 def _rarity(shingles: DataFrame) -> Column:
-    """For each bucket two bytes: its place when buckets are ordered by how many shingles they have."""
+    """A byte for each bucket, which grows with the number of shingles that the bucket has."""
     counts = shingles.groupBy(_bucket(F.col("shingle")).alias("bucket")).count().collect()
-    places = bytearray(2 * COUNT_BUCKETS)
+    grades = bytearray(COUNT_BUCKETS)
     for place, row in enumerate(sorted(counts, key=lambda row: (row["count"], row["bucket"]))):
-        places[2 * row["bucket"] : 2 * row["bucket"] + 2] = place.to_bytes(2, "big")
-    return F.lit(places)
+        grades[row["bucket"]] = 256 * place // len(counts)
+    return F.lit(grades)
 
 
 def _bucket(shingle: Column) -> Column:
@@ -51,10 +53,10 @@ def _bucket(shingle: Column) -> Column:
 
 def _by_rarity(shingles: DataFrame) -> DataFrame:
     """Each line's size and the shingles of its prefix, rarest first."""
-    places = _rarity(shingles.select(F.explode("shingles").alias("shingle")))
-    ranked = F.transform("shingles", lambda s: F.struct(F.substring(places, _bucket(s) * 2 + 1, F.lit(2)).alias("n"), s.alias("s")))
+    grades = _rarity(shingles.select(F.explode_outer("shingles").alias("shingle")))
+    graded = F.transform("shingles", lambda s: F.struct(F.substring(grades, _bucket(s) + 1, F.lit(1)).alias("n"), s.alias("s")))
     size = F.size("shingles")
-    prefix = F.slice(F.array_sort(ranked), 1, size - F.ceil(size * SIMILARITY).cast("int") + 1)
+    prefix = F.slice(F.sort_array(graded), 1, size - F.ceil(size * SIMILARITY).cast("int") + 1)
     return shingles.select(*LINE, "same_a", "same_b", size.alias("size"), F.transform(prefix, lambda x: x["s"]).alias("prefix"))
 
 
