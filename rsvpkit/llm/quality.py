@@ -32,6 +32,8 @@ BUCKET_BITS = 18
 LABELLED_ROWS = 40_000
 # Share of the labelled good documents that may fall below each threshold.
 GOOD_LOST = 0.005
+# Weight of the Gumbel noise: the lower, the less often a document near the threshold changes sides.
+TEMPERATURE = 0.1
 # Occurrences added to every count, and the log ratio up to which a difference counts as chance.
 SMOOTHING = 3.0
 CHANCE = 2.0
@@ -150,13 +152,13 @@ def resample(documents: DataFrame, labels: DataFrame, size: int | None = None) -
     """A sample of ``size`` documents without replacement, weighted by importance.
 
     Returns ``doc_id``, ``log_weight`` and ``sampling_key``, the weight with Gumbel
-    noise.  Without ``size``, as many are taken as have a weight of zero or more.
+    noise at ``TEMPERATURE``.  Without ``size``, as many are taken as have a weight of zero or more.
     The noise is a hash of ``doc_id``, so equal input gives an equal sample.
     """
     weights = importance(documents, labels)
     uniform = (F.xxhash64("doc_id", F.lit("gumbel")) / 2.0**64) + 0.5
     noise = -F.log(-F.log(F.greatest(F.least(uniform, F.lit(1 - 1e-16)), F.lit(1e-300))))
-    keyed = saved(weights.withColumn("sampling_key", F.col("log_weight") + noise), "keys")
+    keyed = saved(weights.withColumn("sampling_key", F.col("log_weight") + TEMPERATURE * noise), "keys")
     if size is None:
         size = keyed.where("log_weight >= 0").count()
     ordered = keyed.select("doc_id", "log_weight", (-F.col("sampling_key")).alias("place"), F.lit(1).alias("one"))
