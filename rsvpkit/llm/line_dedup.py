@@ -78,8 +78,11 @@ def _wanted(lines: DataFrame) -> Column:
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs of a line and an earlier one whose sets are similar enough, with the first such match."""
-    own = sets.select(*LINE, F.col("shingles").alias("own"))
-    other = sets.select(F.col("doc_id").alias("match_doc_id"), F.col("line_no").alias("match_line_no"), F.col("shingles").alias("other"))
+    pairs = saved(pairs, "pairs")
+    earlier = [F.col("match_doc_id").alias("doc_id"), F.col("match_line_no").alias("line_no")]
+    own = sets.where(_wanted(pairs)).select(*LINE, F.col("shingles").alias("own"))
+    other = sets.where(_wanted(pairs.select(*earlier)))
+    other = other.select(F.col("doc_id").alias("match_doc_id"), F.col("line_no").alias("match_line_no"), F.col("shingles").alias("other"))
     both = pairs.join(own, LINE).join(other, ["match_doc_id", "match_line_no"])
     shared = F.size(F.array_intersect("own", "other"))
     similar = both.where(shared >= SIMILARITY * (F.size("own") + F.size("other") - shared))
