@@ -48,10 +48,6 @@ def fingerprints(documents: DataFrame, words: int) -> DataFrame:
     return documents.select("doc_id", simhash("text").alias("fingerprint"))
 
 
-def _byte(position: int) -> Column:
-    return F.shiftright("fingerprint", 8 * position).bitwiseAND(F.lit(255))
-
-
 def _key(positions: tuple[int, ...]) -> Column:
     """The bytes at the positions, in place, with the others blank, and which positions they are."""
     mask = sum(255 << 8 * p for p in positions)
@@ -86,7 +82,7 @@ def link_list(fingerprints_of_list: np.ndarray, distance: int, shared: int) -> l
             different = rest ^ one
             tally = (different.view(np.uint8).reshape(-1, BYTES) == 0).sum(axis=1)
             near = tally >= shared
-            near[near] = np.bitwise_count(different[near]) <= distance
+            near[near] = np.bitwise_count(different[near].view(np.uint64)) <= distance
             found = rest[near]
             links += [(one, other) for other in found]
             waiting += list(found)
