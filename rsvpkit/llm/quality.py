@@ -127,15 +127,13 @@ def importance(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [_buckets(text) for text in batch["text"]]
-            yield pd.DataFrame(
-                {
-                    "doc_id": batch["doc_id"],
-                    "occurrence": [float(by_occurrence[b].sum(dtype=np.float64)) for b in found],
-                    "presence": [float(by_presence[np.unique(b)].sum(dtype=np.float64)) for b in found],
-                    "good": labels_of(batch["doc_id"]),
-                }
-            )
+            rows = [score_text(text) for text in batch["text"]]
+            scores = pd.DataFrame(rows, columns=["occurrence", "presence"])
+            yield scores.assign(doc_id=batch["doc_id"], good=labels_of(batch["doc_id"]))[["doc_id", "occurrence", "presence", "good"]]
+
+    def score_text(text: str | None) -> tuple[float, float]:
+        found = _buckets(text)
+        return float(by_occurrence[found].sum(dtype=np.float64)), float(by_presence[np.unique(found)].sum(dtype=np.float64))
 
     def labels_of(doc_ids: pd.Series) -> np.ndarray:
         return sample.of(doc_ids, held_out=True) == GOOD
