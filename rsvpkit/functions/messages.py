@@ -60,8 +60,8 @@ def utc_hour(ms: Column) -> Column:
 
 
 def hour_floor_ms(ms: Column) -> Column:
-    """Epoch milliseconds truncated to the UTC hour."""
-    return ms - F.pmod(ms, F.lit(HOUR_MS))
+    """Epoch milliseconds truncated to the UTC hour; null outside years 1 to 9999."""
+    return F.when(valid_instant(ms), ms - F.pmod(ms, F.lit(HOUR_MS)))
 
 
 def utc_date(ms: Column) -> Column:

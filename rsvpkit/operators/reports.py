@@ -175,20 +175,20 @@ def group_share(messages: DataFrame) -> DataFrame:
 def late_arrivals(messages: DataFrame) -> DataFrame:
     """Per UTC arrival hour, messages by how late they arrived relative to their mtime.
 
-    ``lag`` buckets: ``on_time`` (under an hour: every hourly run that covers
-    the message sees it), ``within_window`` (one to seven hours: some covering
-    runs miss it, later ones count it) and ``missed`` (seven hours or more: no
-    run's six-hour window still covers it), plus ``ahead`` for mtimes after
-    arrival and ``no_time`` for messages without one.  ``messages`` must carry
-    the log ``timestamp``.  This is the data that decides how far back a
-    report window must reach.
+    Runs start on whole hours, and the six-hour windows of six runs cover a
+    message: those two to seven hours after the start of its hour.  ``lag`` is
+    ``on_time`` if it arrived before the first of them, ``within_window`` if
+    before the last, ``missed`` if no run counted it, ``ahead`` for an mtime after
+    arrival and ``no_time`` for messages without one.  ``messages`` must carry the
+    log ``timestamp``.  This is the data that decides how far back a report
+    window must reach.
     """
-    lag = epoch_ms(F.col("timestamp")) - F.col("mtime")
+    arrived, hour = epoch_ms(F.col("timestamp")), hour_floor_ms(F.col("mtime"))
     bucket = (
         F.when(F.col("mtime").isNull(), F.lit("no_time"))
-        .when(lag < 0, F.lit("ahead"))
-        .when(lag < F.lit(HOUR_MS), F.lit("on_time"))
-        .when(lag < F.lit(7 * HOUR_MS), F.lit("within_window"))
+        .when(F.col("mtime") > arrived, F.lit("ahead"))
+        .when(arrived < hour + F.lit(2 * HOUR_MS), F.lit("on_time"))
+        .when(arrived < hour + F.lit(7 * HOUR_MS), F.lit("within_window"))
         .otherwise(F.lit("missed"))
     )
     arrival_hour = F.timestamp_millis(hour_floor_ms(epoch_ms(F.col("timestamp"))))

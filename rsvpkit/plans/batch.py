@@ -190,35 +190,22 @@ def list_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cities_in_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lookup 2 for every ``q2`` request."""
-    requests = _requests(spark, tables_dir)
-    asked = lookups.asked_keys(requests, "q2", "group_country")
-    msgs = messages(spark, tables_dir).join(asked, "group_country", "left_semi")
-    return lookups.cities_in_country(requests, tables.cities_table(msgs))
+    return lookups.cities_in_country(_requests(spark, tables_dir), cities_table(spark, tables_dir))
 
 
 def event_details(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lookup 3 for every ``q3`` request; only the asked events' versions are ranked."""
-    requests = _requests(spark, tables_dir)
-    versions = tables.event_versions(messages(spark, tables_dir))
-    asked = versions.join(lookups.asked_keys(requests, "q3", "event_id"), "event_id", "left_semi")
-    by_id = tables.latest_per_key(asked, ["event_id"])
-    return lookups.event_details(requests, by_id)
+    """Lookup 3 for every ``q3`` request."""
+    return lookups.event_details(_requests(spark, tables_dir), events_by_id_table(spark, tables_dir))
 
 
 def groups_in_city(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lookup 4 for every ``q4`` request; only the asked cities' groups are ranked."""
-    requests = _requests(spark, tables_dir)
-    versions = tables.group_versions(messages(spark, tables_dir))
-    asked = versions.join(lookups.asked_keys(requests, "q4", "group_city"), "group_city", "left_semi")
-    return lookups.groups_in_city(requests, tables.latest_per_key(asked, ["group_city", "group_id"]))
+    """Lookup 4 for every ``q4`` request."""
+    return lookups.groups_in_city(_requests(spark, tables_dir), groups_by_city_table(spark, tables_dir))
 
 
 def events_of_group(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lookup 5 for every ``q5`` request; only the asked groups' events are ranked."""
-    requests = _requests(spark, tables_dir)
-    versions = tables.event_versions(messages(spark, tables_dir))
-    asked = versions.join(lookups.asked_keys(requests, "q5", "group_id"), "group_id", "left_semi")
-    return lookups.events_of_group(requests, tables.latest_per_key(asked, ["group_id", "event_id"]))
+    """Lookup 5 for every ``q5`` request."""
+    return lookups.events_of_group(_requests(spark, tables_dir), events_by_group_table(spark, tables_dir))
 
 
 # --- windows --------------------------------------------------------------------
@@ -395,9 +382,8 @@ def hourly_reports_all(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _with_as_of(stored: DataFrame) -> DataFrame:
     """Stored documents keyed back by their report hour."""
-    as_of = F.timestamp_millis(
-        epoch_ms(F.col("report_date").cast("timestamp")) + F.col("report_hour").cast("long") * F.lit(3600000)
-    )
+    hours = F.unix_date("report_date").cast("long") * 24 + F.col("report_hour")
+    as_of = F.timestamp_millis(hours * 3600000)
     return stored.select(
         as_of.alias("as_of"),
         "question",

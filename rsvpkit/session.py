@@ -18,6 +18,10 @@ RECOMMENDED_CONF = {
 }
 
 
+# Names a shared folder for stream checkpoints and written tables that outlives an application.
+STATE_DIR = "spark.rsvpkit.state.dir"
+
+
 def apply_recommended(spark: SparkSession) -> None:
     """Set the recommended SQL settings on a running session."""
     for key, value in RECOMMENDED_CONF.items():
@@ -53,10 +57,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, job: str, source: str) -> str:
-    """The folder of one job over one input, under this application's checkpoint folder.
+    """The folder in which one job keeps its state and tables for one input.
 
-    Within an application the same job over the same input maps to the same
-    folder, so running a stream job again resumes from its own checkpoint.
+    The same job over the same input maps to the same folder, so running a
+    stream job again resumes from its own checkpoint.  With the setting
+    ``STATE_DIR`` that also holds for a later application; without it the folder
+    belongs to this application.
     """
     tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/rsvpkit/{job}/{tag}"
+    root = spark.conf.get(STATE_DIR, None) or checkpoint_root(spark)
+    return f"{root.rstrip('/')}/rsvpkit/{job}/{tag}"

@@ -25,13 +25,15 @@ class LogSource:
     ``fmt`` is ``"parquet"`` (``path`` is a file, folder or glob of Parquet
     log copies) or ``"kafka"`` (``options`` hold ``kafka.bootstrap.servers`` and
     ``subscribe``).  ``max_per_trigger`` bounds one micro-batch: files for
-    Parquet, offsets for Kafka.
+    Parquet, offsets for Kafka.  ``min_partitions`` deals a batch read out to so
+    many tasks at the cost of a shuffle, for a log held in a few large splits.
     """
 
     path: str | None = None
     fmt: str = "parquet"
     options: dict[str, str] = field(default_factory=dict)
     max_per_trigger: int | None = None
+    min_partitions: int | None = None
 
 
 def _kafka_options(source: LogSource, streaming: bool) -> dict[str, str]:
@@ -51,20 +53,7 @@ def read_log(spark: SparkSession, source: LogSource | str) -> DataFrame:
         log = spark.read.format("kafka").options(**_kafka_options(source, False)).load()
     else:
         log = spark.read.format(source.fmt).options(**source.options).load(source.path)
-    return spread_small_scan(log)
-
-
-def spread_small_scan(log: DataFrame) -> DataFrame:
-    """Spread a log that scans as fewer splits than the session has cores.
-
-    Decoding JSON is the expensive step; a log held in one large row group
-    would otherwise be parsed by a single task.  Large logs scan as many
-    splits and pass through unchanged, so this never adds a shuffle at scale.
-    """
-    cores = log.sparkSession.sparkContext.defaultParallelism
-    if log.rdd.getNumPartitions() < cores:
-        return log.repartition(cores)
-    return log
+    return log.repartition(source.min_partitions) if source.min_partitions else log
 
 
 def stream_path(spark: SparkSession, path: str) -> str:

@@ -165,15 +165,14 @@ def write_reports(documents: DataFrame, store: str) -> None:
 
 def read_reports(spark: SparkSession, store: str) -> DataFrame:
     """All stored documents with their keys; filters on the keys prune partitions."""
-    return (
-        spark.read.option("basePath", store)
-        .text(store)
-        .select(
-            F.col("question").cast("int").alias("question"),
-            F.col("report_date").cast("date").alias("report_date"),
-            F.col("report_hour").cast("int").alias("report_hour"),
-            F.col("value").alias("document"),
-        )
+    stored = spark.read.option("basePath", store).text(store)
+    if "question" not in stored.columns:  # a store that holds no report yet has no keys either
+        return spark.createDataFrame([], "question int, report_date date, report_hour int, document string")
+    return stored.select(
+        F.col("question").cast("int").alias("question"),
+        F.col("report_date").cast("date").alias("report_date"),
+        F.col("report_hour").cast("int").alias("report_hour"),
+        F.col("value").alias("document"),
     )
 
 

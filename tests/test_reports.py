@@ -134,3 +134,40 @@ def test_group_shares_add_up_per_country_hour(spark, sf001):
 def test_late_arrival_buckets_cover_every_message(spark, sf001):
     late = batch.late_arrivals(spark, sf001).agg(F.sum("count")).first()[0]
     assert late == spark.read.parquet(f"{sf001}/rsvp_log.parquet").count()
+
+
+@pytest.mark.parametrize(
+    ("arrival", "lag"),
+    [
+        ("2026-06-03T02:58:00", "ahead"),
+        ("2026-06-03T03:59:00", "on_time"),
+        ("2026-06-03T04:00:00", "within_window"),
+        ("2026-06-03T08:59:00", "within_window"),
+        ("2026-06-03T09:00:00", "missed"),
+    ],
+)
+def test_lateness_follows_the_whole_hours_at_which_runs_start(spark, arrival, lag):
+    log = log_frame(spark, [(0, 0, arrival, wrapped(message(ms("2026-06-03T02:59:00"), "1")))])
+    found = reports.late_arrivals(parse.parse_log(log, keep=("timestamp",))).collect()
+    assert [(row["lag"], row["count"]) for row in found] == [(lag, 1)]
+
+
+@pytest.mark.parametrize("mtime", [-(2**63), 2**63 - 1])
+def test_a_time_outside_the_calendar_does_not_stop_a_report(spark, mtime):
+    good = message(ms("2026-06-03T02:59:00"), "1")
+    log = log_frame(spark, [(0, 0, ARRIVED, wrapped(message(mtime, "2"))), (0, 1, ARRIVED, wrapped(good))])
+    messages = parse.parse_log(log, keep=("timestamp",))
+    assert [row["count"] for row in reports.country_hourly_counts(messages).collect()] == [1]
+    assert sum(row["count"] for row in reports.late_arrivals(messages).collect()) == 2
+
+
+def test_stored_report_hours_do_not_depend_on_the_session_zone(spark, sf001):
+    def answers():
+        return sorted((r["request_id"], r["document"] or "") for r in batch.report_fetch(spark, sf001).collect())
+
+    utc = answers()
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert answers() == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
