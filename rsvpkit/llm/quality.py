@@ -2,12 +2,17 @@
 
 Two generative models of hashed character n-grams are compared: one of the
 target text (documents labelled good) and one of raw text.  Raw text is seen
-in two ways, and the less favourable ratio counts:
+in three ways, and the least favourable ratio counts:
 
 * every n-gram of every document, which exposes text that repeats itself or is
   built unlike the target;
 * the n-grams that documents of any label have at least once, which exposes
-  a few telling words in text that is otherwise like the target.
+  telling runs of characters in text that is otherwise like the target;
+* the whole words that these documents have, which exposes telling words made
+  of common n-grams.
+
+An n-gram or word is telling if the labels are evidence enough that its share of
+good documents is no accident, so few labels suffice for a clear case.
 
 Documents are then sampled without replacement in proportion to their ratio:
 the ratio's logarithm plus Gumbel noise, of which the largest are taken.
@@ -22,21 +27,26 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rsvpkit.llm.ngrams import character_ngrams
+from rsvpkit.llm.ngrams import character_ngrams, word_shingles, words_of
 from rsvpkit.llm.ordering import with_positions
 from rsvpkit.llm.storage import saved
 
 NGRAM = 5
 BUCKET_BITS = 18
+WORD_BITS = 20
+# Words are counted behind the n-grams.
+BUCKETS, FEATURES = 1 << BUCKET_BITS, (1 << BUCKET_BITS) + (1 << WORD_BITS)
 # Labelled documents used: half fit the target model and the raw model of labelled text, half set the thresholds.
 LABELLED_ROWS = 40_000
 # Share of the labelled good documents that may fall below each threshold.
 GOOD_LOST = 0.005
 # Weight of the Gumbel noise: the lower, the less often a document near the threshold changes sides.
 TEMPERATURE = 0.1
-# Occurrences added to every count, and the log ratio up to which a difference counts as chance.
+# Occurrences added to every count of a weight.
 SMOOTHING = 3.0
-CHANCE = 2.0
+# The log ratio from which an n-gram or word can be telling, and what is added to its counts for this.
+TELLING = 2.0
+TELLING_SMOOTHING = 0.5
 
 UNKNOWN, REJECTED, GOOD = 0, 1, 2
 
@@ -45,6 +55,11 @@ def _buckets(text: str | None) -> np.ndarray:
     return (character_ngrams((text or "").encode(), NGRAM) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
 
 
+def _words(text: str | None) -> np.ndarray:
+    """The places of the text's distinct words among the features."""
+    return np.unique(word_shingles(words_of(text), 1) >> np.uint64(64 - WORD_BITS)).astype(np.int64) + BUCKETS
+
+
 class Labels:
     """Labelled documents by id: for fitting (``held_out`` false) or for setting thresholds."""
 
@@ -79,27 +94,28 @@ def labelled_sample(labels: DataFrame) -> Labels:
 
 
 def _counts(documents: DataFrame, labels: Labels) -> np.ndarray:
-    """Four counts per bucket: occurrences in all and in good text; labelled and good documents that have it."""
+    """Four counts per feature: occurrences in all and in good text (n-grams only); labelled and good documents that have it."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros((4, 1 << BUCKET_BITS), np.int64)
+        total = np.zeros((4, FEATURES), np.int64)
         for batch in batches:
             for label, text in zip(labels.of(batch["doc_id"], held_out=False), batch["text"], strict=True):
-                found = np.bincount(_buckets(text), minlength=1 << BUCKET_BITS) if text and len(text) > 20_000 else None
+                found = np.bincount(_buckets(text), minlength=BUCKETS) if text and len(text) > 20_000 else None
                 buckets, times = (np.flatnonzero(found), found[found > 0]) if found is not None else np.unique(_buckets(text), return_counts=True)
                 total[0, buckets] += times
                 if label != UNKNOWN:
-                    total[2, buckets] += 1
-                if label == GOOD:
-                    total[1, buckets] += times
-                    total[3, buckets] += 1
-        met = np.flatnonzero(total[0])
+                    present = np.concatenate([buckets, _words(text)])
+                    total[2, present] += 1
+                    if label == GOOD:
+                        total[1, buckets] += times
+                        total[3, present] += 1
+        met = np.flatnonzero(total[0] + total[2])
         yield pd.DataFrame({"bucket": met, **{f"n{i}": total[i, met] for i in range(4)}})
 
     columns = [f"n{i}" for i in range(4)]
     rows = documents.select("doc_id", "text").mapInPandas(count, "bucket int, n0 long, n1 long, n2 long, n3 long")
     summed = rows.groupBy("bucket").agg(*(F.sum(c).alias(c) for c in columns)).toPandas()
-    out = np.zeros((4, 1 << BUCKET_BITS))
+    out = np.zeros((4, FEATURES))
     out[:, summed["bucket"]] = summed[columns].to_numpy().T
     return out
 
@@ -112,6 +128,26 @@ def _log_ratio(raw: np.ndarray, target: np.ndarray) -> np.ndarray:
     return np.log((target + SMOOTHING) / (expected + SMOOTHING)).astype(np.float32)
 
 
+def _telling(labelled: np.ndarray, good: np.ndarray) -> np.ndarray:
+    """The log ratio of each feature that is telling, else zero.
+
+    The likelihood ratio between the feature's own share of good documents and the
+    usual share must exceed the number of features, as so many get a chance to stand out.
+    """
+    if not good.sum():
+        return np.zeros(len(labelled), np.float32)
+    expected = labelled * (good.sum() / labelled.sum())
+    evidence = _surprise(good, expected) + _surprise(labelled - good, labelled - expected)
+    ratio = np.log((good + TELLING_SMOOTHING) / (expected + TELLING_SMOOTHING))
+    telling = (evidence > np.log(np.count_nonzero(labelled))) & (np.abs(ratio) >= TELLING)
+    return np.where(telling, _log_ratio(labelled, good), 0).astype(np.float32)
+
+
+def _surprise(count: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    some = (count > 0) & (expected > 0)
+    return count * np.log(np.where(some, count, 1) / np.where(some, expected, 1))
+
+
 def importance(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The log importance weight of every document: ``doc_id``, ``log_weight``.
 
@@ -121,28 +157,30 @@ def importance(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """
     sample = labelled_sample(labels)
     every, good, labelled, labelled_good = _counts(documents, sample)
-    by_occurrence = _log_ratio(every, good)
-    by_presence = _log_ratio(labelled, labelled_good)
-    by_presence[np.abs(by_presence) < CHANCE] = 0
+    by_occurrence = _log_ratio(every[:BUCKETS], good[:BUCKETS])
+    by_presence = _telling(labelled[:BUCKETS], labelled_good[:BUCKETS])
+    by_word = _telling(labelled[BUCKETS:], labelled_good[BUCKETS:])
+    views = ["occurrence", "presence", "words"]
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = [score_text(text) for text in batch["text"]]
-            scores = pd.DataFrame(rows, columns=["occurrence", "presence"])
-            yield scores.assign(doc_id=batch["doc_id"], good=labels_of(batch["doc_id"]))[["doc_id", "occurrence", "presence", "good"]]
+            scores = pd.DataFrame(rows, columns=views)
+            yield scores.assign(doc_id=batch["doc_id"], good=labels_of(batch["doc_id"]))[["doc_id", *views, "good"]]
 
-    def score_text(text: str | None) -> tuple[float, float]:
+    def score_text(text: str | None) -> tuple[float, ...]:
         found = _buckets(text)
-        return float(by_occurrence[found].sum(dtype=np.float64)), float(by_presence[np.unique(found)].sum(dtype=np.float64))
+        weights = by_occurrence[found], by_presence[np.unique(found)], by_word[_words(text) - BUCKETS]
+        return tuple(float(w.sum(dtype=np.float64)) for w in weights)
 
     def labels_of(doc_ids: pd.Series) -> np.ndarray:
         return sample.of(doc_ids, held_out=True) == GOOD
 
-    schema = "doc_id long, occurrence double, presence double, good boolean"
+    schema = "doc_id long, occurrence double, presence double, words double, good boolean"
     scores = saved(documents.select("doc_id", "text").mapInPandas(score, schema), "scores")
-    lowest = scores.where("good").agg(*(F.percentile(c, GOOD_LOST) for c in ("occurrence", "presence"))).first()
+    lowest = scores.where("good").agg(*(F.percentile(c, GOOD_LOST) for c in views)).first()
     cuts = [min(0.0, value or 0.0) - 1e-6 for value in lowest]
-    weight = F.least(F.col("occurrence") - cuts[0], F.col("presence") - cuts[1])
+    weight = F.least(*(F.col(view) - cut for view, cut in zip(views, cuts, strict=True)))
     return scores.select("doc_id", weight.alias("log_weight"))
 
 

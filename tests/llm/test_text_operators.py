@@ -185,6 +185,16 @@ def test_quality_sample_keeps_good_text(spark, documents):
     assert len(kept & set(range(300))) >= 290 and not kept & set(range(300, 400)) and {400, 401} <= kept
 
 
+def test_few_labels_suffice_to_reject_telling_words(spark, documents):
+    common = words(400, 12).split()
+    texts = [" ".join(random.Random(i).choices(common, k=80)) for i in range(400)]
+    # Made-up words stand for insults in every eighth text.
+    texts = [f"{text} blargh {text} zwompf" if i % 8 == 0 else f"{text} {text}" for i, text in enumerate(texts)]
+    labels = spark.createDataFrame([(i, 1, int(i % 8 == 0)) for i in range(200)], "doc_id long, quality int, toxic int")
+    kept = {r["doc_id"] for r in quality.resample(documents(texts), labels).collect()}
+    assert not kept & set(range(200, 400, 8)) and len(kept) >= 340
+
+
 def test_empty_tables_give_empty_results(spark, documents, word_tokenizer, byte_tokenizer):
     none = documents(["x"]).where("false")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
