@@ -24,12 +24,12 @@ FILTER_CELLS = 1 << 17
 LINE = ["doc_id", "line_no"]
 
 
-def _lines(documents: DataFrame) -> DataFrame:
-    """Every line with at least ``WORDS`` words: its place and its words in lower case."""
+def _lines(documents: DataFrame, least: int = WORDS) -> DataFrame:
+    """Every line with at least ``least`` words: its place and its words in lower case."""
     lines = documents.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     words = F.filter(F.split(F.lower("line"), r"\s+"), lambda word: word != "")
     # Explode_outer keeps later filters from computing the words again, here and below.
-    return lines.select(*LINE, F.explode_outer(F.array(words)).alias("words")).where(F.size("words") >= WORDS)
+    return lines.select(*LINE, F.explode_outer(F.array(words)).alias("words")).where(F.size("words") >= least)
 
 
 def _shingles() -> Column:
@@ -93,13 +93,13 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     """Lines with an earlier match: ``doc_id``, ``line_no`` from 0, and ``match``, the place of an earlier line.
 
     Earlier means a smaller ``doc_id``, or the same and a smaller line number.  A
-    match shares at least ``SIMILARITY`` of all their shingles of ``WORDS`` words.
+    match shares at least ``SIMILARITY`` of all their shingles of ``WORDS`` words, or,
+    for a line with fewer words, is the same word for word.
     """
-    shingles = _lines(documents).select(
-        *LINE, F.xxhash64("words").alias("same_a"), F.xxhash64(F.lit(1), "words").alias("same_b"), _shingles().alias("shingles")
-    )
+    same = [F.xxhash64("words").alias("same_a"), F.xxhash64(F.lit(1), "words").alias("same_b")]
+    shingles = _lines(documents).select(*LINE, *same, _shingles().alias("shingles"))
     # Word-for-word copies meet by the hash of their words; only the first goes on.
-    places = saved(shingles.select(*LINE, "same_a", "same_b"), "lines")
+    places = saved(_lines(documents, 1).select(*LINE, *same), "lines")
     first = places.groupBy("same_a", "same_b").agg(F.min(F.struct(*LINE)).alias("match"), F.count("*").alias("copies"))
     copies = places.join(first.where("copies > 1"), ["same_a", "same_b"])
     copies = copies.where(F.struct(*LINE) > F.col("match")).select(
@@ -142,8 +142,7 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
 
     Adds ``removed_lines``, an array of each removed line's ``line_no`` and the
     ``match_doc_id`` and ``match_line_no`` of an earlier line, empty where nothing was
-    removed.  Lines with fewer than ``WORDS`` words stay, as do null texts and rows with a
-    null ``doc_id``.  Rows that share a ``doc_id`` share its decisions.
+    removed.  Blank lines stay, as do null texts and rows with a null ``doc_id``.  Rows that share a ``doc_id`` share its decisions.
     """
     removed = repeated_lines(documents.select("doc_id", "text"))
     by_document = removed.groupBy("doc_id").agg(
