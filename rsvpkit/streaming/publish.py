@@ -5,19 +5,26 @@ files, so a restart publishes none of them again).  Empty keep-alive lines are
 dropped and every other line is wrapped as a UTF-8 JSON string literal, the
 log's envelope.  Records go to a Kafka topic, or, for replays and tests, to a
 Parquet copy of the log written by Spark's exactly-once file sink.  The number
-of published lines is observed per micro-batch in the query progress.
+of published lines is observed per micro-batch and collected as each batch ends,
+since a query keeps only its latest progress reports.
 """
 
 from __future__ import annotations
 
+import threading
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQueryListener
 
 from rsvpkit.functions.envelope import wrap_line
 from rsvpkit.sources.feed import drop_keepalives
-from rsvpkit.streaming.runner import observed, start
+from rsvpkit.streaming.runner import start
 
 LOG_TOPIC = "rsvp_events"
+# How long to wait for the last reports of a query that has ended.
+REPORTS_S = 300
 
 
 def publishable(lines: DataFrame) -> DataFrame:
@@ -25,6 +32,31 @@ def publishable(lines: DataFrame) -> DataFrame:
     return drop_keepalives(lines).select("file_name", "line_no", wrap_line(F.col("line")).alias("value"))
 
 
+class _Counter(StreamingQueryListener):
+    """Collects the lines that each micro-batch of the query called ``name`` published."""
+
+    def __init__(self, name: str, counts: dict[int, int]):
+        self.name, self.counts = name, counts
+        self.run_id = None
+        self.ended = threading.Event()
+
+    def onQueryStarted(self, event) -> None:
+        if event.name == self.name:
+            self.run_id = event.runId
+
+    def onQueryProgress(self, event) -> None:
+        metrics = event.progress.observedMetrics.get("published") if event.progress.name == self.name else None
+        if metrics is not None:
+            self.counts[event.progress.batchId] = metrics["lines"]
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        if event.runId == self.run_id:
+            self.ended.set()
+
+
 class FeedPublisher:
     """Streams landed lines into the log and reports how many were published."""
 
@@ -33,7 +65,7 @@ class FeedPublisher:
         self.fmt = fmt
         self.topic = topic
         self.options = options or {}
-        self.counts: list[int] = []
+        self.counts: dict[int, int] = {}
 
     def run(self, lines: DataFrame, checkpoint: str, trigger: dict | None = None):
         records = publishable(lines).observe("published", F.count(F.lit(1)).alias("lines"))
@@ -50,8 +82,16 @@ class FeedPublisher:
             writer = out.writeStream.format("kafka").options(**self.options)
         else:
             writer = records.writeStream.format("parquet").option("path", self.target)
-        query = start(writer, checkpoint, trigger)
-        self.counts = [m["lines"] for m in observed(query, "published")]
+        self.counts = {}
+        name = f"publish-{uuid.uuid4().hex}"
+        counter = _Counter(name, self.counts)
+        streams = lines.sparkSession.streams
+        streams.addListener(counter)
+        query = start(writer.queryName(name), checkpoint, trigger)
+        if not query.isActive:
+            if not counter.ended.wait(REPORTS_S):
+                raise RuntimeError("the query's last progress reports did not arrive")
+            streams.removeListener(counter)
         return query
 
     def published(self, spark: SparkSession) -> DataFrame:
@@ -61,4 +101,4 @@ class FeedPublisher:
     @property
     def lines_published(self) -> int:
         """Lines published by the last run, summed over its micro-batches."""
-        return sum(self.counts)
+        return sum(self.counts.copy().values())

@@ -23,13 +23,3 @@ def start(writer: DataStreamWriter, checkpoint: str, trigger: dict | None = None
         if query.exception() is not None:
             raise RuntimeError(f"streaming query failed: {query.exception()}")
     return query
-
-
-def observed(query: StreamingQuery, name: str) -> list[dict]:
-    """Metrics a query observed under ``name``, one dict per recent micro-batch."""
-    out = []
-    for progress in query.recentProgress:
-        metrics = progress.observedMetrics.get(name)
-        if metrics is not None:
-            out.append(metrics.asDict())
-    return out

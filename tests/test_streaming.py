@@ -189,6 +189,18 @@ def test_feed_publishing_round_trip_and_restart(spark, sf001, scratch):
     assert isinstance(one, str)
 
 
+def test_every_batch_of_a_long_feed_is_counted(spark, scratch):
+    # Invented landed lines, one per file.
+    os.makedirs(f"{scratch}/raw")
+    publisher = FeedPublisher(f"{scratch}/log")
+    for first, last in ((0, 105), (105, 108)):
+        for i in range(first, last):
+            with open(f"{scratch}/raw/{i}.jsonl", "w", encoding="utf-8") as out:
+                out.write(f'{{"mtime": {i}}}\n')
+        publisher.run(read_feed_stream(spark, f"{scratch}/raw", fmt="text", max_files_per_trigger=1), f"{scratch}/checkpoint")
+        assert publisher.lines_published == last - first
+
+
 def test_raw_landed_files_are_numbered_from_one(spark, scratch):
     # Invented landed lines: JSON, an empty keep-alive, spaces and a truncated message.
     landed = f"{scratch}/raw"
