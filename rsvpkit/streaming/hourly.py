@@ -2,8 +2,12 @@
 
 Report hour ``A`` may use only records that arrived before ``A``.  The log's
 arrival ``timestamp`` never decreases within a partition, so hour ``A`` is
-closed once every partition has delivered a record at or after ``A``: the
-*log clock* is the smallest, over partitions, of the latest arrival seen.
+closed once every expected partition has delivered a record at or after ``A``:
+the *log clock* is the smallest, over partitions, of the latest arrival seen.  A
+partition that has delivered nothing yet holds every hour open.  So does a silent
+one, until it delivers again, ``finish`` closes the log, or it lags the newest
+arrival by more than ``silent_after_ms``, if that is set.  Records that arrive for
+hours already emitted are counted (``late_records``).
 
 Per micro-batch (``foreachBatch``, idempotent by batch id):
 
@@ -30,12 +34,14 @@ after the last arrival, up to the first run whose window ends after it.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rsvpkit.functions.messages import epoch_ms
 from rsvpkit.operators import documents, parse
-from rsvpkit.schema import HOUR_MS
+from rsvpkit.schema import HOUR_MS, LOG_RECORD
 from rsvpkit.sources import store
 from rsvpkit.sources.log import LogSource, read_log_stream
 from rsvpkit.sources.store import KeyedTable
@@ -59,9 +65,20 @@ def _as_is(rows: DataFrame) -> DataFrame:
 
 
 class HourlyReportStream:
-    """Emits one report kind for every closed hour; state lives in slices under ``root``."""
-
-    def __init__(self, root: str, kind: str, report_store: str | None = None):
+    """Emits one report kind for every closed hour; state lives in slices under ``root``.
+
+    ``partitions`` are the log partitions to wait for.  By default they are those that
+    the files hold when a run starts; a Kafka source needs them named.
+    """
+
+    def __init__(
+        self,
+        root: str,
+        kind: str,
+        report_store: str | None = None,
+        partitions: Iterable[int] | None = None,
+        silent_after_ms: int | None = None,
+    ):
         if kind not in KINDS:
             raise ValueError(f"unknown report kind {kind!r}; one of {KINDS}")
         self.kind = kind
@@ -72,6 +89,10 @@ class HourlyReportStream:
         self.progress = KeyedTable(root, "progress", _as_is)
         self.output = KeyedTable(root, "emitted", _as_is)
         self.closing = KeyedTable(root, "closed_at_end", _as_is)
+        self.late = KeyedTable(root, "late", _as_is)
+        self.partitions = None if partitions is None else set(partitions)
+        self.silent_after_ms = silent_after_ms
+        self._expected = self.partitions or set()
 
     # -- per batch ----------------------------------------------------------------
 
@@ -93,11 +114,15 @@ class HourlyReportStream:
         if previous is not None:
             arrivals = arrivals.unionByName(previous.select("partition", "last_ms", "first_ms"))
         progress = arrivals.groupBy("partition").agg(F.max("last_ms").alias("last_ms"), F.min("first_ms").alias("first_ms"))
-        clock = progress.agg(F.min("last_ms").alias("clock"), F.min("first_ms").alias("first")).first()
-        first_hour = hour_floor_ms_py(clock["first"]) + HOUR_MS
+        seen = progress.collect()
+        first = min(row["first_ms"] for row in seen)
+        first_hour = hour_floor_ms_py(first) + HOUR_MS
         last = None if previous is None else previous.select(F.max("emitted_until")).first()[0]
+        if last is not None:
+            late = batch.where(epoch_ms(F.col("timestamp")) < F.lit(last))
+            self.late.write_slice(late.groupBy("partition").agg(F.count("*").alias("records")), batch_id)
         lo = first_hour if last is None else max(first_hour, last + HOUR_MS)
-        hi = hour_floor_ms_py(clock["clock"])
+        hi = hour_floor_ms_py(self._clock({row["partition"]: row["last_ms"] for row in seen}, first))
         if hi >= lo:
             self.output.write_slice(self._reports(spark, lo, hi, batch_id), batch_id)
             self._store(self.output.read_slice(spark, batch_id).withColumn("batch_id", F.lit(batch_id)))
@@ -105,6 +130,13 @@ class HourlyReportStream:
         # Written last: a batch that fails before this point is replayed from the previous state.
         self.progress.write_slice(progress.withColumn("emitted_until", F.lit(last).cast("bigint")), batch_id)
 
+    def _clock(self, reached: dict[int, int], first: int) -> int:
+        """The arrival time that every partition has reached, from each one's latest and the log's first arrival."""
+        times = (dict.fromkeys(self._expected, first) | reached).values()
+        if self.silent_after_ms is None:
+            return min(times)
+        return min(time for time in times if time >= max(times) - self.silent_after_ms)
+
     def _previous_progress(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
         """The cumulative per-partition arrival state after the latest batch before ``batch_id``."""
         earlier = [b for b in self.progress.batch_ids(spark) if b < batch_id]
@@ -144,9 +176,21 @@ class HourlyReportStream:
     # -- running ----------------------------------------------------------------------
 
     def run(self, spark: SparkSession, source: LogSource, checkpoint: str, trigger: dict | None = None):
+        self._expected = self._partitions_of(spark, source) if self.partitions is None else self.partitions
         stream = read_log_stream(spark, source).select("partition", "offset", "timestamp", "value")
         return start(stream.writeStream.foreachBatch(self.process), checkpoint, trigger)
 
+    def _partitions_of(self, spark: SparkSession, source: LogSource) -> set[int]:
+        if source.fmt == "kafka":
+            raise ValueError("a Kafka source needs the topic's partitions named")
+        log = spark.read.format(source.fmt).schema(LOG_RECORD).options(**source.options).load(source.path)
+        return {row["partition"] for row in log.select("partition").distinct().collect()}
+
+    def late_records(self, spark: SparkSession) -> int:
+        """Records that arrived for hours already emitted; later hours still count them."""
+        rows = self.late.slices(spark)
+        return 0 if rows is None else rows.agg(F.sum("records")).first()[0] or 0
+
     def finish(self, spark: SparkSession, until_ms: int | None = None) -> None:
         """Close the hours after the last arrival of a finished log (once).
 

@@ -25,6 +25,7 @@ from rsvpkit.streaming import log_streams
 from rsvpkit.streaming.hourly import HourlyReportStream
 from rsvpkit.streaming.keyed_tables import ALL_TABLES, KeyedTableStream
 from rsvpkit.streaming.publish import FeedPublisher
+from conftest import log_frame, message, ms, wrapped
 
 CHUNKS = 6
 
@@ -144,6 +145,25 @@ def test_each_hour_is_emitted_once(spark, log_chunks, scratch):
     assert emitted.select("batch_id").distinct().count() > 2
 
 
+def test_hours_wait_for_a_partition_that_appears_later(spark, scratch):
+    for partition in (0, 1):
+        times = [f"2026-06-01T0{hour}:{30 + partition}:00" for hour in (0, 3)]
+        records = [(partition, i, t, wrapped(message(ms(t), str(i)))) for i, t in enumerate(times)]
+        _land(log_frame(spark, records), f"{scratch}/log", f"{partition}.parquet")
+        os.utime(f"{scratch}/log/{partition}.parquet", (1_700_000_000 + partition,) * 2)
+    source = LogSource(path=f"{scratch}/log", max_per_trigger=1)
+    counts, late = [], []
+    for name, settings in (("all", {}), ("one", {"partitions": [0]})):
+        job = HourlyReportStream(f"{scratch}/{name}", "events_per_country", **settings)
+        job.run(spark, source, f"{scratch}/checkpoint-{name}")
+        at_two = job.result(spark).where("as_of = timestamp'2026-06-01 02:00:00'")
+        counts.append([row["count"] for row in at_two.collect()])
+        late.append(job.late_records(spark))
+    assert (counts, late) == ([[2], [1]], [0, 1])
+    silent = HourlyReportStream(f"{scratch}/silent", "documents", partitions=[0, 1], silent_after_ms=10)
+    assert [silent._clock(reached, 5) for reached in ({0: 15}, {0: 16}, {0: 30, 1: 25})] == [5, 16, 25]
+
+
 def test_cities_parsed_store_records_and_counts(spark, log_chunks, scratch):
     log, _ = log_chunks
     source = LogSource(path=f"{scratch}/log", max_per_trigger=1)
