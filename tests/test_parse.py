@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from conftest import log_frame, message, ms, wrapped
+from feed_messages import log_frame, message, ms, wrapped
 from rsvpkit.functions.messages import numeric_id
 from rsvpkit.operators import parse
 

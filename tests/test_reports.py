@@ -13,7 +13,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import log_frame, message, ms, wrapped
+from feed_messages import log_frame, message, ms, wrapped
 from rsvpkit.operators import documents, parse, reports, windows
 from rsvpkit.plans import batch
 

@@ -25,7 +25,7 @@ from rsvpkit.streaming import log_streams
 from rsvpkit.streaming.hourly import HourlyReportStream
 from rsvpkit.streaming.keyed_tables import ALL_TABLES, KeyedTableStream
 from rsvpkit.streaming.publish import FeedPublisher
-from conftest import log_frame, message, ms, wrapped
+from feed_messages import log_frame, message, ms, wrapped
 
 CHUNKS = 6
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import log_frame, message, ms, wrapped
+from feed_messages import log_frame, message, ms, wrapped
 from rsvpkit.operators import lookups, merge, parse, tables
 from rsvpkit.plans import batch
 from rsvpkit.sources import store
