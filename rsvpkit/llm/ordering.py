@@ -60,37 +60,62 @@ def _lookup(values: list[int], index: Column) -> Column:
     return F.element_at(F.array(*(F.lit(int(v)).cast("long") for v in values)), (index + 1).cast("int"))
 
 
+def _common_keys(df: DataFrame, key: str, bounds: list, fair: int) -> dict:
+    """Which boundary values more than ``fair`` rows have, with their row counts."""
+    if not bounds:
+        return {}
+    counts = df.where(F.col(key).isin(bounds)).groupBy(key).agg(F.count("*").alias("n"))
+    return {r[key]: r["n"] for r in counts.where(F.col("n") > fair).collect()}
+
+
 def with_positions(df: DataFrame, key: str, tie: str, amount: str) -> tuple[DataFrame, int, int]:
     """Adds ``rows_before`` and ``amount_before`` in the order of the key, and returns both totals.
 
-    The key is cut into ranges at sampled splitters.  A range that is heavier
-    than its share, because many rows have the same key, is subdivided by a
-    hash of ``tie``; the order within it is then by that hash first.  One small
-    total per subdivision reaches the driver.  The rows are read several
-    times, so ``df`` should be a saved table.
+    The key is cut into ranges at sampled splitters.  A key that more rows have
+    than a range should hold gets cells of its own, among which its rows are dealt
+    by a hash of ``tie``; rows with that key are then ordered by that hash first.
+    All others are ordered by key, then ``tie``.  Null keys come first.  One small
+    total per cell reaches the driver.  The rows are read several times, so
+    ``df`` should be a saved table.
     """
     ranges = range_count(df)
-    bounds = splitters(df, F.col(key), F.col(amount), F.col(tie), ranges)
-    df = df.withColumn("_range", range_number(F.col(key), bounds))
-    loads = {r["_range"]: r["n"] for r in df.groupBy("_range").agg(F.count("*").alias("n")).collect()}
-    fair = max(1, -(-sum(loads.values()) // ranges))
-    pieces = [-(-loads.get(r, 0) // fair) or 1 for r in range(len(bounds) + 1)]
-    first = [sum(pieces[:r]) for r in range(len(pieces))]
-    piece = F.pmod(F.xxhash64(tie), _lookup(pieces, F.col("_range")))
-    df = df.withColumn("_cell", _lookup(first, F.col("_range")) + piece)
+    whole = df.agg(F.count("*").alias("n"), F.count(key).alias("keyed"), F.sum(amount).alias("a")).first()
+    # Rows and amounts weigh alike, so that neither many small rows nor few large ones fill a range.
+    weight = F.lit(1 / max(whole["n"], 1)) + F.coalesce(F.col(amount), F.lit(0)) / F.lit(float(whole["a"] or 1))
+    bounds = splitters(df, F.col(key), weight, F.col(tie), ranges)
+    fair = max(1, -(-whole["n"] // ranges))
+    common = _common_keys(df, key, bounds, fair)
+    unknown = whole["n"] - whole["keyed"]
+    # Cells in key order: null keys, then at each boundary the cells of its common key, then the range above it.
+    first, sizes = [0], [-(-unknown // fair) or 1]
+    above, cells = [sizes[0]], sizes[0] + 1
+    for value in bounds:
+        own_cells = -(-common.get(value, 0) // fair)
+        first.append(cells)
+        sizes.append(own_cells or 1)
+        above.append(cells + own_cells)
+        cells += own_cells + 1
+    place, salt = range_number(F.col(key), bounds), F.xxhash64(tie)
+    own = F.col(key).isin(list(common)) if common else F.lit(False)
+    cell = (
+        F.when(F.col(key).isNull(), F.pmod(salt, F.lit(sizes[0])))
+        .when(own, _lookup(first, place) + F.pmod(salt, _lookup(sizes, place)))
+        .otherwise(_lookup(above, place))
+    )
+    df = df.withColumn("_cell", cell.cast("int"))
     totals = {
         r["_cell"]: (r["n"], r["a"])
         for r in df.groupBy("_cell").agg(F.count("*").alias("n"), F.sum(amount).alias("a")).collect()
     }
     rows_at, amount_at, rows, amounts = [], [], 0, 0
-    for cell in range(sum(pieces)):
+    for number in range(cells):
         rows_at.append(rows)
         amount_at.append(amounts)
-        n, a = totals.get(cell, (0, 0))
+        n, a = totals.get(number, (0, 0))
         rows, amounts = rows + n, amounts + (a or 0)
     earlier = Window.partitionBy("_cell").orderBy(key, tie).rowsBetween(Window.unboundedPreceding, -1)
     placed = df.select(
-        *(c for c in df.columns if c not in ("_range", "_cell")),
+        *(c for c in df.columns if c != "_cell"),
         (F.count(F.lit(1)).over(earlier) + _lookup(rows_at, F.col("_cell"))).alias("rows_before"),
         (F.coalesce(F.sum(amount).over(earlier), F.lit(0)) + _lookup(amount_at, F.col("_cell"))).alias("amount_before"),
     )

@@ -10,12 +10,28 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rsvpkit.llm import decontaminate, line_dedup, neighbours, packing, quality, sharding, simhash, token_files, warc
+from rsvpkit.llm import (
+    alignment,
+    decontaminate,
+    line_dedup,
+    mixing,
+    neighbours,
+    packing,
+    quality,
+    sharding,
+    simhash,
+    token_files,
+    warc,
+)
 from rsvpkit.llm.storage import new_folder, saved
 from rsvpkit.llm.tokens import ID_BYTES
 
 SEQUENCE_IDS = 4096
 SHARDS = 24
+# Weights of the sources in turn, the mix's size as a share of all words, and how often it may repeat a document.
+SOURCE_WEIGHTS = (3, 1, 2)
+MIX_SHARE = 1.5
+MIX_COPIES = 2
 # One vector in this many asks for its neighbours.
 QUERY_STEP = 100
 
@@ -29,6 +45,11 @@ def word_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def tokenizer_file(name: str) -> str:
+    """A tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def quality_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents sampled for reading like those labelled good: the others are rejected."""
     return quality.resample(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
@@ -88,3 +109,16 @@ def stored_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     token_files.write_token_files(_table(spark, tables_dir, "documents"), folder, word_tokenizer())
     read = token_files.read_token_files(spark, folder)
     return read.select("doc_id", "start", (F.octet_length("ids") / ID_BYTES).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document a mix of the sources by weight takes."""
+    documents = _table(spark, tables_dir, "documents")
+    mix = mixing.mix_sources(documents, SOURCE_WEIGHTS, MIX_SHARE, MIX_COPIES)
+    return mix.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def aligned_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How byte-level and piece tokens correspond in every document."""
+    byte_level, pieces = tokenizer_file("byte_bpe_50k.tiktoken"), tokenizer_file("piece_bpe_32k.model")
+    return alignment.align_tokenizers(_table(spark, tables_dir, "documents"), byte_level, pieces)
