@@ -114,9 +114,11 @@ def _counts(documents: DataFrame, labels: Labels) -> np.ndarray:
 
     columns = [f"n{i}" for i in range(4)]
     rows = documents.select("doc_id", "text").mapInPandas(count, "bucket int, n0 long, n1 long, n2 long, n3 long")
-    summed = rows.groupBy("bucket").agg(*(F.sum(c).alias(c) for c in columns)).toPandas()
-    out = np.zeros((4, FEATURES))
-    out[:, summed["bucket"]] = summed[columns].to_numpy().T
+    # One row per feature at most, fetched as packed columns rather than as one object per value.
+    summed = rows.groupBy("bucket").agg(*(F.sum(c).alias(c) for c in columns)).toArrow()
+    out, buckets = np.zeros((4, FEATURES)), summed["bucket"].to_numpy()
+    for i, column in enumerate(columns):
+        out[i, buckets] = summed[column].to_numpy()
     return out
 
 
