@@ -6,7 +6,8 @@ immutable slices and resolved on read:
 * ``KeyedTable``: each micro-batch (or batch run) writes its own winners to
   ``<root>/<table>/batch_id=<n>``, overwriting that slice only, so a replayed
   batch rewrites identical files.  Reading applies the table's version rule
-  across slices; ``compact`` writes the resolved rows as one new slice.
+  across slices.  ``compact`` replaces the slices so far by their resolved rows,
+  under a running stream.
 * ``VersionedTable``: a whole table rewritten per run into ``v=<n>`` with a
   small pointer file naming the current version, so a reader never sees a
   half-written table and the old version stays until the pointer moves.
@@ -16,6 +17,7 @@ immutable slices and resolved on read:
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +25,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from rsvpkit.functions.messages import epoch_ms, utc_date, utc_hour
+from rsvpkit.sources.pointer import Pointer
+
+# The batch id under which the rows of a compacted base are read; every real batch has a higher one.
+BASE_ID = -1
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -33,26 +39,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def read_text_file(spark: SparkSession, path: str) -> str | None:
-    """Contents of a small text table written by ``write_text_file``, or None when absent."""
-    if not path_exists(spark, path):
-        return None
-    rows = spark.read.text(path).collect()
-    return "\n".join(r[0] for r in rows) if rows else None
-
-
-def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Replace a one-line text table (a pointer) with ``text``."""
-    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(path)
+class CompactionMismatch(RuntimeError):
+    """A compacted table did not equal the table that it was to replace."""
 
 
 class KeyedTable:
-    """A keyed table kept as per-batch slices and resolved by a version rule on read."""
+    """A keyed table kept as per-batch slices and resolved by a version rule on read.
+
+    A compacted table also has a *base*: the resolved rows of all batches up to some
+    id.  Readers then take the base and only the slices of later batches, so a batch
+    that is replayed after it was compacted changes nothing.  A table therefore
+    belongs to one stream checkpoint, whose batch ids never start again.
+    """
 
     def __init__(self, root: str, name: str, resolve: Callable[[DataFrame], DataFrame]):
         self.path = f"{root}/{name}"
         self.name = name
         self._resolve = resolve
+        self._base = Pointer(f"{self.path}.base")
 
     def write_slice(self, rows: DataFrame, batch_id: int) -> None:
         """Write one batch's rows; a replay of the same batch id overwrites the same slice."""
@@ -87,14 +91,26 @@ class KeyedTable:
         """The rows of one slice."""
         return spark.read.parquet(f"{self.path}/batch_id={batch_id}")
 
+    def _compacted(self, spark: SparkSession) -> tuple[int, str | None, int]:
+        """The base's number, its folder and the last batch in it."""
+        number, text = self._base.read(spark)
+        if text is None:
+            return number, None, BASE_ID
+        last, folder = text.split(" ", 1)
+        return number, folder, int(last)
+
     def slices(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
-        """All slices (or those with batch id below ``before``), None when nothing is written."""
-        if not path_exists(spark, self.path):
-            return None
-        try:
-            rows = spark.read.parquet(self.path)
-        except AnalysisException:
+        """The base and all later slices (or those with batch id below ``before``), None when nothing is written."""
+        _, folder, last = self._compacted(spark)
+        if folder is not None:
+            rows = self._after_base(spark, folder, last)
+        elif not path_exists(spark, self.path):
             return None
+        else:
+            try:
+                rows = spark.read.parquet(self.path)
+            except AnalysisException:
+                return None
         if before is not None:
             rows = rows.where(F.col("batch_id") < F.lit(before))
         return rows
@@ -104,17 +120,44 @@ class KeyedTable:
         rows = self.slices(spark)
         return None if rows is None else self._resolve(rows.drop("batch_id"))
 
-    def compact_to(self, spark: SparkSession, root: str) -> KeyedTable:
-        """Write the resolved rows as the single slice of a new table under ``root``.
-
-        Readers switch to the returned table; the old slices stay untouched
-        until whoever owns them retires them.
+    def _after_base(self, spark: SparkSession, folder: str, last: int) -> DataFrame:
+        """The base's rows, under ``BASE_ID``, and those of the slices after it; no other slice is opened."""
+        base = spark.read.parquet(f"{self.path}.base/{folder}").withColumn("batch_id", F.lit(BASE_ID))
+        later = [f"{self.path}/batch_id={b}" for b in self.batch_ids(spark) if b > last]
+        if not later:
+            return base
+        return base.unionByName(spark.read.option("basePath", self.path).schema(base.schema).parquet(*later))
+
+    def compact(self, spark: SparkSession, before: int | None = None) -> None:
+        """Replaces all batches written so far (or those below ``before``) by one version per key.
+
+        The new base is written beside the slices, read back and compared with the
+        resolved table.  Only then does one step make it the table; until there, and
+        if anything fails, readers keep the old one.  No batch below ``before`` may be in the
+        middle of being written.  The replaced files stay for readers that have begun (see ``replaced``).
         """
-        target = KeyedTable(root, self.name, self._resolve)
-        resolved = self.read(spark)
-        if resolved is not None:
-            target.write_slice(resolved, 0)
-        return target
+        number, _, last = self._compacted(spark)
+        written = [b for b in self.batch_ids(spark) if b > last and (before is None or b < before)]
+        if not written:
+            return
+        fresh = f"rows-{uuid.uuid4().hex}"
+        resolved = self._resolve(self.slices(spark, before=written[-1] + 1).drop("batch_id"))
+        resolved.write.parquet(f"{self.path}.base/{fresh}")
+        if _digest(spark.read.parquet(f"{self.path}.base/{fresh}")) != _digest(resolved):
+            raise CompactionMismatch(f"{self.path}.base/{fresh} differs from the table it was to replace")
+        self._base.replace(spark, f"{written[-1]} {fresh}", number)
+
+    def replaced(self, spark: SparkSession) -> list[str]:
+        """Folders of slices that a base has replaced: whoever owns the table may delete them once no reader uses them."""
+        last = self._compacted(spark)[2]
+        return [f"{self.path}/batch_id={b}" for b in self.batch_ids(spark) if b <= last]
+
+
+def _digest(rows: DataFrame) -> tuple:
+    """A number of rows and two sums of their hashes, which do not depend on the rows' order."""
+    columns = sorted(rows.columns)
+    sums = [F.sum(F.xxhash64(F.lit(seed), *columns).cast("decimal(38,0)")) for seed in (1, 2)]
+    return tuple(rows.agg(F.count("*"), *sums).first())
 
 
 class VersionedTable:
@@ -122,22 +165,17 @@ class VersionedTable:
 
     def __init__(self, root: str):
         self.root = root
-        self.pointer = f"{root}/_CURRENT"
-
-    def current_version(self, spark: SparkSession) -> int | None:
-        text = read_text_file(spark, self.pointer)
-        return None if text is None else int(text.strip())
+        self._current = Pointer(f"{root}/current")
 
     def read(self, spark: SparkSession) -> DataFrame | None:
-        version = self.current_version(spark)
-        return None if version is None else spark.read.parquet(f"{self.root}/v={version}")
-
-    def replace(self, spark: SparkSession, rows: DataFrame) -> int:
-        """Write ``rows`` as the next version, then move the pointer to it."""
-        version = (self.current_version(spark) or 0) + 1
-        rows.write.mode("overwrite").parquet(f"{self.root}/v={version}")
-        write_text_file(spark, self.pointer, str(version))
-        return version
+        folder = self._current.read(spark)[1]
+        return None if folder is None else spark.read.parquet(f"{self.root}/{folder}")
+
+    def replace(self, spark: SparkSession, rows: DataFrame) -> None:
+        """Write ``rows`` as the next version, then move the pointer to it; a failure before that changes nothing."""
+        number, folder = self._current.read(spark)[0], f"rows-{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.root}/{folder}")
+        self._current.replace(spark, folder, number)
 
 
 # --- report store ----------------------------------------------------------

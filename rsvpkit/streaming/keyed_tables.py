@@ -6,6 +6,10 @@ its own winners per key, and written as one slice per table under
 (see ``operators.tables``), so the result is the same however the log falls
 into batches, and a replayed batch only rewrites its own identical slice.
 Cities are append-only: a batch writes just the pairs no earlier batch wrote.
+
+Slices pile up while the stream runs.  ``compact`` rewrites every table to one
+version per key; with ``compact_every`` the stream does so itself, between
+two micro-batches.
 """
 
 from __future__ import annotations
@@ -47,10 +51,14 @@ _RESOLVE = {
 
 
 class KeyedTableStream:
-    """Maintains some or all of the four keyed tables under ``root`` from a log stream."""
+    """Maintains some or all of the four keyed tables under ``root`` from a log stream.
+
+    ``compact_every`` is the number of micro-batches after which all tables are compacted.
+    """
 
-    def __init__(self, root: str, names: tuple[str, ...] = ALL_TABLES):
+    def __init__(self, root: str, names: tuple[str, ...] = ALL_TABLES, compact_every: int | None = None):
         self.names = names
+        self.compact_every = compact_every
         self.tables = {name: KeyedTable(root, name, _RESOLVE[name]) for name in names}
 
     def _batch_rows(self, messages: DataFrame, name: str, batch_id: int) -> DataFrame:
@@ -67,6 +75,8 @@ class KeyedTableStream:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Write this batch's slice of every table; empty batches write nothing."""
+        if self.compact_every and batch_id and batch_id % self.compact_every == 0:
+            self.compact(batch.sparkSession, before=batch_id)
         if batch.isEmpty():
             return
         messages = parse.parse_log(batch).persist()
@@ -76,6 +86,14 @@ class KeyedTableStream:
         finally:
             messages.unpersist()
 
+    def compact(self, spark: SparkSession, before: int | None = None) -> None:
+        """Rewrite every table to one stored version per key, from all micro-batches (or those below ``before``).
+
+        Of these micro-batches none may still be running.
+        """
+        for table in self.tables.values():
+            table.compact(spark, before)
+
     def run(self, spark: SparkSession, source: LogSource, checkpoint: str, trigger: dict | None = None):
         stream = read_log_stream(spark, source).select("partition", "offset", "value")
         return start(stream.writeStream.foreachBatch(self.process), checkpoint, trigger)

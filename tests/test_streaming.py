@@ -107,10 +107,6 @@ def test_keyed_tables_equal_batch_tables(spark, log_chunks, scratch):
     }
     for name in ALL_TABLES:
         assert _rows(job.read(spark, name)) == _rows(expected[name]), name
-    compacted = job.tables["event_by_group_id"].compact_to(spark, f"{scratch}/compacted")
-    assert _rows(compacted.read(spark).select(*expected["event_by_group_id"].columns)) == _rows(
-        expected["event_by_group_id"]
-    )
 
 
 def test_hourly_documents_equal_the_batch_pass(spark, log_chunks, scratch):
