@@ -18,7 +18,7 @@ immutable slices and resolved on read:
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -171,10 +171,13 @@ class VersionedTable:
         folder = self._current.read(spark)[1]
         return None if folder is None else spark.read.parquet(f"{self.root}/{folder}")
 
-    def replace(self, spark: SparkSession, rows: DataFrame) -> None:
-        """Write ``rows`` as the next version, then move the pointer to it; a failure before that changes nothing."""
+    def replace(self, spark: SparkSession, rows: DataFrame, by: Sequence[str] = ()) -> None:
+        """Write ``rows`` as the next version, then move the pointer to it; a failure before that changes nothing.
+
+        ``by`` names columns whose values become folders.
+        """
         number, folder = self._current.read(spark)[0], f"rows-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.root}/{folder}")
+        rows.write.partitionBy(*by).parquet(f"{self.root}/{folder}")
         self._current.replace(spark, folder, number)
 
 

@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rsvpkit.operators import answers
+from rsvpkit.operators.answers import AnswerStore
 from rsvpkit.session import work_dir
 from rsvpkit.sources.feed import read_feed_stream
 from rsvpkit.sources.log import LogSource
@@ -67,6 +69,21 @@ def stream_keyed_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return job.read(spark, "event_by_group_id")
 
 
+def lookup_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored answer to every distinct lookup asked, from the keyed tables that the stream keeps.
+
+    The stream first takes in what has arrived since its last run, in whichever process that was;
+    records that it has seen are not parsed again.
+    """
+    root, checkpoint = _dirs(spark, "stream_keyed_tables", tables_dir)
+    job = KeyedTableStream(f"{root}/tables")
+    job.run(spark, _log_source(tables_dir), checkpoint)
+    requests = spark.read.parquet(f"{tables_dir.rstrip('/')}/lookup_requests.parquet")
+    store = AnswerStore(f"{work_dir(spark, 'lookup_answers', tables_dir)}/answers")
+    store.replace(answers.lookup_answers(requests, {name: job.read(spark, name) for name in job.names}))
+    return store.read(spark)
+
+
 def stream_event_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Only the two event tables upserted from the stream; returns event_by_group_id."""
     root, checkpoint = _dirs(spark, "stream_event_tables", tables_dir)

@@ -35,6 +35,11 @@ def _norm(v):
         return tuple(_norm(x) for x in v)
     if isinstance(v, str) and v.startswith('{"time_start"'):
         return json.dumps(json.loads(v), sort_keys=True)
+    if isinstance(v, str) and v.startswith(("[{", '["', "[]")):
+        try:
+            return json.dumps(json.loads(v), sort_keys=True)
+        except ValueError:  # a name that only looks like JSON
+            return v
     if isinstance(v, decimal.Decimal):
         return int(v)
     return v
@@ -67,7 +72,7 @@ def test_job_equals_reference_sql(spark, duck, sf001, name):
 
 # The odd tables repeat keys and rows and hold nulls; the parse and version rules matter most there.
 ODD_JOBS = ["parse_messages", "corrupt_records", "events_by_group_table", "groups_by_city_table", "report_documents",
-            "top_topic_per_country", "groups_per_state", "event_store_merge", "report_fetch"]
+            "top_topic_per_country", "groups_per_state", "event_store_merge", "report_fetch", "lookup_answers"]
 
 
 @pytest.mark.parametrize("name", ODD_JOBS)
