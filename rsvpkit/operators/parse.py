@@ -15,6 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rsvpkit.functions.envelope import as_json_array, literal_content
 from rsvpkit.functions.messages import (
@@ -26,7 +27,7 @@ from rsvpkit.functions.messages import (
     utc_text,
     valid_instant,
 )
-from rsvpkit.schema import ARRAY_OF_MESSAGES, CORRUPT_COLUMN, JSON_OPTIONS, MESSAGE_WITH_CORRUPT, PARSED_COLUMNS
+from rsvpkit.schema import ARRAY_OF_MESSAGES, CORRUPT_COLUMN, JSON_OPTIONS, MESSAGE_WITH_CORRUPT, PARSED_COLUMNS, RSVP
 
 
 def _message_fields() -> list:
@@ -70,7 +71,9 @@ def unwrapped(log: DataFrame, keep: Sequence[str] = ("partition", "offset")) ->
     return _once(literal, [*keep, "_null"], text=literal_content(F.col("_raw"), F.col("_literal")))
 
 
-def decode_log(log: DataFrame, keep: Sequence[str] = ("partition", "offset")) -> DataFrame:
+def decode_log(
+    log: DataFrame, keep: Sequence[str] = ("partition", "offset"), messages: T.ArrayType = ARRAY_OF_MESSAGES
+) -> DataFrame:
     """Records with their message text and the parsed message struct ``m``.
 
     Columns: ``keep``, ``_null`` (no payload), ``text`` (unwrapped),
@@ -83,7 +86,7 @@ def decode_log(log: DataFrame, keep: Sequence[str] = ("partition", "offset")) ->
     parsed = _once(
         unwrapped(log, keep),
         [*keep, "_null", "text"],
-        _messages=F.from_json(F.concat(F.lit("["), F.col("text"), F.lit("]")), ARRAY_OF_MESSAGES, JSON_OPTIONS),
+        _messages=F.from_json(F.concat(F.lit("["), F.col("text"), F.lit("]")), messages, JSON_OPTIONS),
     )
     is_object = F.coalesce(F.size("_messages") == 1, F.lit(False))
     return parsed.select(
@@ -101,6 +104,12 @@ def parse_log(log: DataFrame, keep: Sequence[str] = ("partition", "offset")) ->
     return decode_log(log, keep).select(*keep, *_message_fields())
 
 
+def parse_rsvps(log: DataFrame, keep: Sequence[str] = ("partition", "offset")) -> DataFrame:
+    """``parse_log`` with ``rsvp_id``, ``response`` and ``member_id`` under the same rules."""
+    own = [F.col("m.rsvp_id"), F.col("m.response"), F.col("m.member.member_id")]
+    return decode_log(log, keep, T.ArrayType(RSVP)).select(*keep, *_message_fields(), *own)
+
+
 def parsed_message_rows(log: DataFrame) -> DataFrame:
     """``parse_log`` with exactly the flat message columns, keyed by partition and offset."""
     return parse_log(log).select(*PARSED_COLUMNS)

@@ -49,6 +49,17 @@ MESSAGE_WITH_CORRUPT = T.StructType(
 # A JSON text holding one message parses as a one-element array of this.
 ARRAY_OF_MESSAGES = T.ArrayType(MESSAGE)
 
+# The message with who answered, which RSVP it is and what the answer was.  An RSVP
+# that changes is sent again under its rsvp_id.
+RSVP = T.StructType(
+    MESSAGE.fields
+    + [
+        T.StructField("rsvp_id", T.LongType()),
+        T.StructField("response", T.StringType()),
+        T.StructField("member", T.StructType([T.StructField("member_id", T.LongType())])),
+    ]
+)
+
 # Options for every JSON parse: strict JSON, no single quotes or NaN literals.
 JSON_OPTIONS = {
     "mode": "PERMISSIVE",

@@ -18,6 +18,7 @@ from rsvpkit.session import work_dir
 from rsvpkit.sources.feed import read_feed_stream
 from rsvpkit.sources.log import LogSource
 from rsvpkit.streaming import log_streams
+from rsvpkit.streaming.attendance import AttendanceStream
 from rsvpkit.streaming.hourly import HourlyReportStream
 from rsvpkit.streaming.keyed_tables import EVENT_TABLES, KeyedTableStream
 from rsvpkit.streaming.publish import FeedPublisher
@@ -92,6 +93,14 @@ def stream_event_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return job.read(spark, "event_by_group_id")
 
 
+def stream_event_attendance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Members attending and declining each event, counted once per RSVP by its latest response."""
+    root, checkpoint = _dirs(spark, "stream_event_attendance", tables_dir)
+    job = AttendanceStream(root)
+    job.run(spark, _log_source(tables_dir), checkpoint)
+    return job.read(spark)
+
+
 def _hourly(spark: SparkSession, tables_dir: str, kind: str, job_name: str) -> DataFrame:
     root, checkpoint = _dirs(spark, job_name, tables_dir)
     job = HourlyReportStream(f"{root}/state", kind, report_store=f"{root}/report_store")
