@@ -20,7 +20,19 @@ from pyspark.sql import functions as F
 
 from rsvpkit.functions.envelope import wrap_line
 from rsvpkit.functions.messages import epoch_ms, hour_floor_ms
-from rsvpkit.operators import documents, lookups, merge, parse, reports, tables, windows
+from rsvpkit.operators import (
+    documents,
+    history,
+    lookups,
+    merge,
+    overlap,
+    parse,
+    reports,
+    restate,
+    spellings,
+    tables,
+    windows,
+)
 from rsvpkit.schema import PARSED_COLUMNS
 from rsvpkit.session import work_dir
 from rsvpkit.sources import feed, store
@@ -176,6 +188,24 @@ def latest_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.winning_records(messages(spark, tables_dir))
 
 
+def canonical_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every spelling in the cities table with the city's canonical country and name."""
+    return spellings.canonical_cities(messages(spark, tables_dir))
+
+
+def event_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every event's successive names and start times, with the period each was valid."""
+    return history.event_history(messages(spark, tables_dir))
+
+
+def related_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten groups whose attendees overlap most with each group's own."""
+    target = f"{work_dir(spark, 'related_groups', tables_dir)}/attendance"
+    # The log is parsed once; the pairs, the sizes and the split of busy members all read the small result.
+    overlap.attendance(parse.parse_rsvps(log_table(spark, tables_dir))).write.mode("overwrite").parquet(target)
+    return overlap.related_groups(spark.read.parquet(target))
+
+
 # --- lookups --------------------------------------------------------------------
 
 
@@ -418,6 +448,17 @@ def report_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def report_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store every hour's reports as its run saw the log, then replace those that late messages made wrong."""
+    root = work_dir(spark, "report_restatement", tables_dir)
+    arrived = ["partition", "offset", "timestamp"]
+    write_parsed_store(parse.parse_log(log_table(spark, tables_dir), keep=arrived), f"{root}/messages")
+    parsed = spark.read.parquet(f"{root}/messages")
+    docs = documents.documents_for_hours(documents.arrival_counts(parsed), documents.log_hours(parsed))
+    store.write_reports(docs.select(*store.keys_of(F.col("as_of"), F.col("question")), "document"), f"{root}/store")
+    return restate.restate_reports(spark, parsed, f"{root}/store", store.VersionedTable(f"{root}/changes"))
+
+
 # --- stored event table ------------------------------------------------------------
 
 
