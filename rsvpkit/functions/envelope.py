@@ -19,28 +19,32 @@ from rsvpkit.schema import JSON_OPTIONS
 _LITERAL_OPTIONS = {k: v for k, v in JSON_OPTIONS.items() if k != "columnNameOfCorruptRecord"}
 
 
+# Closes the array in which a text is parsed.  The parser stops at the first closing bracket, so
+# a text that brings its own leaves this out.
+_CLOSING = "end of value"
+
+
 def as_json_array(text: Column) -> Column:
-    """Parse ``[text]`` as an array of strings; null unless ``text`` is whole, valid JSON.
+    """Parse ``[text, closing mark]`` as an array of strings; see :func:`holds_one_value`.
 
-    Size 1 means ``text`` is exactly one JSON value; a string value comes out
-    decoded, any other value as its JSON text.
+    A string value comes out decoded, any other value as its JSON text.
     """
-    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", _LITERAL_OPTIONS)
+    return F.from_json(F.concat(F.lit("["), text, F.lit(f',"{_CLOSING}"]')), "array<string>", _LITERAL_OPTIONS)
+
+
+def holds_one_value(parsed: Column) -> Column:
+    """True when the text of ``parsed = as_json_array(text)`` is exactly one JSON value."""
+    return F.coalesce((F.size(parsed) == 2) & (F.get(parsed, 1) == _CLOSING), F.lit(False))
 
 
 def is_string_literal(text: Column) -> Column:
     """True when ``text`` is exactly one complete JSON string literal."""
-    return (
-        text.startswith('"')
-        & text.endswith('"')
-        & (F.length(text) >= 2)
-        & (F.size(as_json_array(text)) == 1)
-    )
+    return text.startswith('"') & text.endswith('"') & (F.length(text) >= 2) & holds_one_value(as_json_array(text))
 
 
 def literal_content(text: Column, parsed: Column) -> Column:
     """``unwrap_text`` given ``parsed = as_json_array(text)`` computed once elsewhere."""
-    is_literal = text.startswith('"') & text.endswith('"') & (F.length(text) >= 2) & (F.size(parsed) == 1)
+    is_literal = text.startswith('"') & text.endswith('"') & (F.length(text) >= 2) & holds_one_value(parsed)
     return F.when(is_literal, parsed.getItem(0)).otherwise(text)
 
 

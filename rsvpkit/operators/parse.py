@@ -3,8 +3,10 @@
 Each record's payload is unwrapped (see ``functions.envelope``) and parsed once
 against the message schema.  Parsing is permissive: a field that is missing,
 null or of the wrong JSON type is null while the others survive, and a JSON
-number in a text field reads as its literal digits (Spark's parser reads a
-boolean, object or array in a text field as its JSON text).  Text that is not a JSON
+number in a text field reads as its literal digits.  Spark's parser reads a
+boolean, object or array in a text field as its JSON text, and drops a whole topic
+list for one element that is no object.  The few messages whose fields look like that are
+parsed once more as a variant, which knows the types.  Text that is not a JSON
 object gives a row whose message fields are all null, so one row per record
 always comes out and ``(partition, offset)`` stays the record's identity.
 """
@@ -12,12 +14,14 @@ always comes out and ``(partition, offset)`` stays the record's identity.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rsvpkit.functions.envelope import as_json_array, literal_content
+from rsvpkit.functions.envelope import as_json_array, holds_one_value, literal_content
 from rsvpkit.functions.messages import (
     numeric_id,
     topic_names_of,
@@ -30,19 +34,64 @@ from rsvpkit.functions.messages import (
 from rsvpkit.schema import ARRAY_OF_MESSAGES, CORRUPT_COLUMN, JSON_OPTIONS, MESSAGE_WITH_CORRUPT, PARSED_COLUMNS, RSVP
 
 
+# Ends the array in which a message is parsed, so that a text with a closing bracket of its own is noticed.
+_CLOSING_TIME = -(2**63) + 1
+_CLOSING = f',{{"mtime":{_CLOSING_TIME}}}]'
+# Fields of text, by their path in the message.
+_TEXT_FIELDS = {
+    "event_id": "event.event_id",
+    "event_name": "event.event_name",
+    "group_name": "group.group_name",
+    "group_city": "group.group_city",
+    "group_country": "group.group_country",
+    "group_state": "group.group_state",
+}
+
+
+def _looks_mistyped(value: Column) -> Column:
+    """True for text that may come from a JSON object, array or boolean."""
+    return value.startswith("{") | value.startswith("[") | value.isin("true", "false")
+
+
+def _is_mistyped(path: str) -> Column:
+    """True when the text field at ``path`` holds a JSON object, array or boolean; looks closer only if it may."""
+    held = F.try_variant_get(F.try_parse_json("text"), f"$.{path}", "variant")
+    return F.when(_looks_mistyped(F.col(f"m.{path}")), F.schema_of_variant(held) != "STRING").otherwise(F.lit(False))
+
+
+def _text_field(path: str) -> Column:
+    return F.when(~F.coalesce(_is_mistyped(path), F.lit(False)), F.col(f"m.{path}"))
+
+
+def _topic_names() -> Column:
+    """The message's topic names; a topic that is no object or has no text name gives null."""
+    names = topic_names_of(F.col("m.group.group_topics"))
+    elements = F.try_variant_get(F.try_parse_json("text"), "$.group.group_topics", "array<variant>")
+
+    def name(topic: Column) -> Column:
+        held = F.try_variant_get(topic, "$.topic_name", "variant")
+        typed = F.schema_of_variant(held).rlike("^(STRING|BIGINT|DOUBLE|DECIMAL)")
+        return F.when(typed, F.try_variant_get(topic, "$.topic_name", "string"))
+
+    lost = names.isNull() & F.col("text").contains('"group_topics"')
+    odd = F.coalesce(lost | F.exists(names, _looks_mistyped), F.lit(False))
+    return F.when(odd, F.transform(elements, name)).otherwise(names)
+
+
 def _message_fields() -> list:
-    """The flat message columns taken from the parsed struct ``m``."""
+    """The flat message columns taken from the parsed struct ``m`` and its ``text``."""
+    texts = {name: _text_field(path).alias(name) for name, path in _TEXT_FIELDS.items()}
     return [
         F.col("m.mtime").alias("mtime"),
-        F.col("m.event.event_id").alias("event_id"),
-        F.col("m.event.event_name").alias("event_name"),
+        texts["event_id"],
+        texts["event_name"],
         F.col("m.event.time").alias("event_time"),
         F.col("m.group.group_id").alias("group_id"),
-        F.col("m.group.group_name").alias("group_name"),
-        F.col("m.group.group_city").alias("group_city"),
-        F.col("m.group.group_country").alias("group_country"),
-        F.col("m.group.group_state").alias("group_state"),
-        topic_names_of(F.col("m.group.group_topics")).alias("topic_names"),
+        texts["group_name"],
+        texts["group_city"],
+        texts["group_country"],
+        texts["group_state"],
+        _topic_names().alias("topic_names"),
     ]
 
 
@@ -78,7 +127,7 @@ def decode_log(
 
     Columns: ``keep``, ``_null`` (no payload), ``text`` (unwrapped),
     ``_object`` (the text is exactly one JSON object) and ``m``.  The text is
-    parsed once, as the one-element array ``[text]`` of messages: that
+    parsed once, as an array of the message and a closing mark: that
     rejects trailing text, arrays, strings and numbers in the same pass that
     reads the fields, while a mistyped field still only nulls itself.
     """
@@ -86,27 +135,32 @@ def decode_log(
     parsed = _once(
         unwrapped(log, keep),
         [*keep, "_null", "text"],
-        _messages=F.from_json(F.concat(F.lit("["), F.col("text"), F.lit("]")), messages, JSON_OPTIONS),
+        _messages=F.from_json(F.concat(F.lit("["), F.col("text"), F.lit(_CLOSING)), messages, JSON_OPTIONS),
     )
-    is_object = F.coalesce(F.size("_messages") == 1, F.lit(False))
+    first, last = F.get("_messages", 0), F.get("_messages", 1)
+    whole = (F.size("_messages") == 2) & first.isNotNull() & (last["mtime"] == _CLOSING_TIME)
+    is_object = F.coalesce(whole, F.lit(False))
     return parsed.select(
-        *keep, "_null", "text", is_object.alias("_object"), F.when(is_object, F.col("_messages")[0]).alias("m")
+        *keep, "_null", "text", is_object.alias("_object"), F.when(is_object, first).alias("m")
     )
 
 
-def parse_log(log: DataFrame, keep: Sequence[str] = ("partition", "offset")) -> DataFrame:
-    """One flat row per log record: ``keep`` columns plus the message fields.
+def parse_log(
+    log: DataFrame, keep: Sequence[str] = ("partition", "offset"), only_messages: bool = False
+) -> DataFrame:
+    """One flat row per log record, or per message: ``keep`` columns plus the message fields.
 
     Columns: ``keep``, mtime, event_id (raw text), event_name, event_time,
     group_id, group_name, group_city, group_country, group_state, topic_names
     (null when the message has no topic array).
     """
-    return decode_log(log, keep).select(*keep, *_message_fields())
+    decoded = decode_log(log, keep)
+    return (decoded.where("_object") if only_messages else decoded).select(*keep, *_message_fields())
 
 
 def parse_rsvps(log: DataFrame, keep: Sequence[str] = ("partition", "offset")) -> DataFrame:
     """``parse_log`` with ``rsvp_id``, ``response`` and ``member_id`` under the same rules."""
-    own = [F.col("m.rsvp_id"), F.col("m.response"), F.col("m.member.member_id")]
+    own = [F.col("m.rsvp_id"), _text_field("response").alias("response"), F.col("m.member.member_id")]
     return decode_log(log, keep, T.ArrayType(RSVP)).select(*keep, *_message_fields(), *own)
 
 
@@ -135,6 +189,7 @@ def corrupt_records(log: DataFrame) -> DataFrame:
         decoded,
         ["partition", "offset", "_null", "text", "_object"],
         _whole=F.when(~F.col("_object"), as_json_array(F.col("text"))),
+        _mistyped=F.when(F.col("_object"), reduce(or_, (_is_mistyped(path) for path in _TEXT_FIELDS.values()))),
         _flagged=F.when(
             F.col("_object"), F.from_json("text", MESSAGE_WITH_CORRUPT, JSON_OPTIONS).getField(CORRUPT_COLUMN)
         ),
@@ -142,9 +197,9 @@ def corrupt_records(log: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("_null"), F.lit("null"))
         .when(F.length("text") == 0, F.lit("empty"))
-        .when(~F.col("_object") & ~F.coalesce(F.size("_whole") == 1, F.lit(False)), F.lit("not_json"))
+        .when(~F.col("_object") & ~holds_one_value(F.col("_whole")), F.lit("not_json"))
         .when(~F.col("_object"), F.lit("not_object"))
-        .when(F.col("_flagged").isNotNull(), F.lit("bad_field"))
+        .when(F.col("_flagged").isNotNull() | F.col("_mistyped"), F.lit("bad_field"))
     )
     return checked.select("partition", "offset", reason.alias("reason"), "text").where(F.col("reason").isNotNull())
 

@@ -111,7 +111,7 @@ def numeric_event_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def topic_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each message's topic names in order, ``[]`` when absent."""
-    return parse.topic_names(messages(spark, tables_dir))
+    return parse.topic_names(parse.parse_log(log_table(spark, tables_dir), only_messages=True))
 
 
 def message_time(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rsvpkit.schema import LOG_RECORD
 
+# Session setting: the number of tasks to which a batch read deals the log, for logs held in a few large splits.
+MIN_PARTITIONS = "spark.rsvpkit.log.minPartitions"
+
 RECORD_COLUMNS = ["topic", "partition", "offset", "timestamp", "value"]
 
 
@@ -53,7 +56,8 @@ def read_log(spark: SparkSession, source: LogSource | str) -> DataFrame:
         log = spark.read.format("kafka").options(**_kafka_options(source, False)).load()
     else:
         log = spark.read.format(source.fmt).options(**source.options).load(source.path)
-    return log.repartition(source.min_partitions) if source.min_partitions else log
+    parts = source.min_partitions or int(spark.conf.get(MIN_PARTITIONS, "0"))
+    return log.repartition(parts) if parts else log
 
 
 def stream_path(spark: SparkSession, path: str) -> str:

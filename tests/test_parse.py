@@ -143,3 +143,31 @@ def test_parse_matches_python_json(spark, rows):
         assert r["event_id"] == (None if event_id is None else str(event_id))
         assert (r["event_name"], r["group_city"]) == (name, city)
         assert r["topic_names"] == (None if topics is None else list(topics))
+
+
+def test_mistyped_text_is_null_and_one_bad_topic_costs_no_other(spark):
+    odd = {
+        "mtime": 5,
+        "event": {"event_name": True, "event_id": [1], "time": "soon"},
+        "group": {"group_name": {"a": 1}, "group_city": "[Hidden] place", "group_state": "true", "group_country": 7,
+                  "group_topics": [{"topic_name": "A"}, 5, None, {"topic_name": False}, {"topic_name": 12}, {}, "{}"]},
+    }
+    fine = {"mtime": 6, "event": {"event_name": "{x}"}, "group": {"group_topics": "none"}}
+    log = log_frame(spark, [(0, i, "2026-06-01 01:00:00", wrapped(m)) for i, m in enumerate([odd, fine])])
+    first, second = parse.parse_log(log).orderBy("offset").collect()
+    assert (first["mtime"], first["event_name"], first["event_id"], first["event_time"]) == (5, None, None, None)
+    assert (first["group_name"], first["group_city"], first["group_state"], first["group_country"]) == (None, "[Hidden] place", "true", "7")
+    assert first["topic_names"] == ["A", None, None, None, "12", None, None]
+    assert (second["event_name"], second["topic_names"]) == ("{x}", None)
+    assert {r["offset"]: r["reason"] for r in parse.corrupt_records(log).collect()} == {0: "bad_field", 1: "bad_field"}
+    one = {**fine, "event": {"event_name": True}, "group": {}}
+    assert parse.corrupt_records(log_frame(spark, [(0, 0, "2026-06-01 01:00:00", wrapped(one))])).first()["reason"] == "bad_field"
+
+
+def test_text_after_the_object_or_literal_makes_it_no_message(spark):
+    texts = ['{"mtime":12}] junk', '{"mtime":12},{"mtime":13}', '{"mtime":12} x', '[{"mtime":12}]', "5", '{"mtime":12} ']
+    log = log_frame(spark, [(0, i, "2026-06-01 01:00:00", t.encode()) for i, t in enumerate(texts)])
+    assert [r["mtime"] for r in parse.parse_log(log).orderBy("offset").collect()] == [None, None, None, None, None, 12]
+    assert [r["offset"] for r in parse.parse_log(log, only_messages=True).collect()] == [5]
+    literal = log_frame(spark, [(0, 0, "2026-06-01 01:00:00", b'"a"] "b"')])
+    assert parse.unwrapped(literal).first()["text"] == '"a"] "b"'
