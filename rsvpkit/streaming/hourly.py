@@ -118,6 +118,9 @@ class HourlyReportStream:
         first = min(row["first_ms"] for row in seen)
         first_hour = hour_floor_ms_py(first) + HOUR_MS
         last = None if previous is None else previous.select(F.max("emitted_until")).first()[0]
+        closed = self._closed_until(spark, batch_id)
+        if closed is not None:
+            last = closed if last is None else max(last, closed)
         if last is not None:
             late = batch.where(epoch_ms(F.col("timestamp")) < F.lit(last))
             self.late.write_slice(late.groupBy("partition").agg(F.count("*").alias("records")), batch_id)
@@ -148,13 +151,16 @@ class HourlyReportStream:
         latest = None
         if ids:
             latest = self.progress.read_slice(spark, ids[-1]).select(F.max("emitted_until")).first()[0]
-        closed = self.closing.slices(spark)
+        closed = self._closed_until(spark)
         if closed is not None:
-            got = closed.agg(F.max(epoch_ms(F.col("as_of")))).first()[0]
-            if got is not None:
-                latest = got if latest is None else max(latest, got)
+            latest = closed if latest is None else max(latest, closed)
         return latest
 
+    def _closed_until(self, spark: SparkSession, before: int | None = None) -> int | None:
+        """The last report hour that ``finish`` has closed (before batch ``before`` began)."""
+        closed = self.closing.slices(spark, before)
+        return None if closed is None else closed.agg(F.max(epoch_ms(F.col("as_of")))).first()[0]
+
     def _all_cells(self, spark: SparkSession, upto: int | None, lo: int, hi: int) -> DataFrame:
         """Cells that can feed report hours ``lo..hi``; the m_h folders outside are never opened."""
         rows = self.cells.slices(spark, before=None if upto is None else upto + 1)
@@ -192,7 +198,10 @@ class HourlyReportStream:
         return 0 if rows is None else rows.agg(F.sum("records")).first()[0] or 0
 
     def finish(self, spark: SparkSession, until_ms: int | None = None) -> None:
-        """Close the hours after the last arrival of a finished log (once).
+        """Close the hours after the last arrival of a finished log.
+
+        Should the log go on after all, these hours are not emitted again: records that come for
+        them count as late.
 
         ``until_ms`` defaults to the first report hour whose window ends after
         the last arrival: last arrival hour + 2h.
@@ -208,8 +217,9 @@ class HourlyReportStream:
         last = self._last_emitted(spark)
         lo = first_hour if last is None else max(first_hour, last + HOUR_MS)
         if until >= lo:
-            self.closing.write_slice(self._reports(spark, lo, until, None), 0)
-            self._store(self.closing.slices(spark))
+            # Named after the last batch, so that a later one knows these hours and a replay of this one does not.
+            self.closing.write_slice(self._reports(spark, lo, until, None), ids[-1])
+            self._store(self.closing.read_slice(spark, ids[-1]))
 
     def result(self, spark: SparkSession) -> DataFrame:
         """Everything emitted so far: one set of rows per report hour."""

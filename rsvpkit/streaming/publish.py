@@ -98,6 +98,13 @@ class FeedPublisher:
         """The records published so far (file sink only)."""
         return spark.read.parquet(self.target).select("file_name", "line_no", "value")
 
+    def lines_in_log(self, spark: SparkSession) -> int:
+        """Lines published by all runs, restarts and other processes included (file sink only).
+
+        Read from the files' footers; the sink's own record says which files count.
+        """
+        return self.published(spark).count()
+
     @property
     def lines_published(self) -> int:
         """Lines published by the last run, summed over its micro-batches."""

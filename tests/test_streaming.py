@@ -160,6 +160,24 @@ def test_hours_wait_for_a_partition_that_appears_later(spark, scratch):
     assert [silent._clock(reached, 5) for reached in ({0: 15}, {0: 16}, {0: 30, 1: 25})] == [5, 16, 25]
 
 
+def test_hours_closed_by_finish_are_not_emitted_again_when_the_log_goes_on(spark, scratch):
+    def arrive(offset, hour):
+        at = f"2026-06-01 {hour:02}:05:00"
+        return log_frame(spark, [(0, offset, at, wrapped(message(ms(f"2026-06-01T{hour:02}:05:00"), "1")))])
+
+    job = HourlyReportStream(f"{scratch}/state", "events_per_country", partitions=[0])
+    job.process(arrive(0, 1), 0)
+    job.finish(spark)
+    emitted = [r["as_of"].hour for r in job.result(spark).collect()]
+    assert emitted == [3]
+    job.process(arrive(1, 2), 1)
+    job.process(arrive(2, 5), 2)
+    job.finish(spark)
+    hours = sorted(r["as_of"].hour for r in job.result(spark).collect())
+    assert hours == [3, 4, 5, 6, 7]
+    assert job.late_records(spark) == 1
+
+
 def test_cities_parsed_store_records_and_counts(spark, log_chunks, scratch):
     log, _ = log_chunks
     source = LogSource(path=f"{scratch}/log", max_per_trigger=1)
@@ -215,6 +233,7 @@ def test_every_batch_of_a_long_feed_is_counted(spark, scratch):
                 out.write(f'{{"mtime": {i}}}\n')
         publisher.run(read_feed_stream(spark, f"{scratch}/raw", fmt="text", max_files_per_trigger=1), f"{scratch}/checkpoint")
         assert publisher.lines_published == last - first
+    assert FeedPublisher(f"{scratch}/log").lines_in_log(spark) == 108
 
 
 def test_raw_landed_files_are_numbered_from_one(spark, scratch):
