@@ -141,10 +141,13 @@ class KeyedTable:
         if not written:
             return
         fresh = f"rows-{uuid.uuid4().hex}"
-        resolved = self._resolve(self.slices(spark, before=written[-1] + 1).drop("batch_id"))
-        resolved.write.parquet(f"{self.path}.base/{fresh}")
-        if _digest(spark.read.parquet(f"{self.path}.base/{fresh}")) != _digest(resolved):
-            raise CompactionMismatch(f"{self.path}.base/{fresh} differs from the table it was to replace")
+        resolved = self._resolve(self.slices(spark, before=written[-1] + 1).drop("batch_id")).persist()
+        try:
+            resolved.write.parquet(f"{self.path}.base/{fresh}")
+            if _digest(spark.read.parquet(f"{self.path}.base/{fresh}")) != _digest(resolved):
+                raise CompactionMismatch(f"{self.path}.base/{fresh} differs from the table it was to replace")
+        finally:
+            resolved.unpersist()
         self._base.replace(spark, f"{written[-1]} {fresh}", number)
 
     def replaced(self, spark: SparkSession) -> list[str]:
