@@ -1,63 +1,100 @@
 """Removing lines that repeat an earlier line, word for word or nearly.
 
-This is an exact set-similarity join over the sets of a line's word shingles.
-Sets are ordered by rarity, so that two similar lines must share one of the few
-rarest shingles at their front; length and position rule out most other pairs,
-and the rest are verified.  All of it is DataFrame work.
+This is an exact set-similarity join over the sets of a line's words.  Words are
+ordered by rarity, so that two similar lines must share one of the few rarest
+words at their front.  Length, position and a 64-bit summary of each set rule
+out nearly all other pairs, and the rest are verified.  All of it is DataFrame work.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rsvpkit.llm.storage import saved
 
-WORDS = 5
 SIMILARITY = 0.8
-# Shingles are counted by hash bucket: a fixed number of counts, small enough to be
-# a constant in the plan.  Shingles that are common in the corpus stand out in them.
-COUNT_BUCKETS = 1 << 12
+# Words are counted by hash bucket: a fixed number of counts, small enough to be a
+# constant in the plan.  Words that are common in the corpus stand out in them.
+COUNT_BUCKETS = 1 << 16
+# Grades of rarity, which take the upper bits of a word's token.
+GRADES, TOKEN_BITS = 128, 56
 # 64-bit cells of the filter that spares reading lines which nothing resembles.
 FILTER_CELLS = 1 << 17
 
 LINE = ["doc_id", "line_no"]
+MATCH = ["match_doc_id", "match_line_no"]
 
 
-def _lines(documents: DataFrame, least: int = WORDS) -> DataFrame:
-    """Every line with at least ``least`` words: its place and its words in lower case."""
+def _lines(documents: DataFrame) -> DataFrame:
+    """Every line that has words: its place and its text."""
     lines = documents.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    words = F.filter(F.split(F.lower("line"), r"\s+"), lambda word: word != "")
-    # Explode_outer keeps later filters from computing the words again, here and below.
-    return lines.select(*LINE, F.explode_outer(F.array(words)).alias("words")).where(F.size("words") >= least)
+    return lines.where(F.col("line").rlike(r"\S"))
 
 
-def _shingles() -> Column:
-    """The distinct hashes of a line's word shingles."""
-    starts = F.sequence(F.lit(1), F.size("words") - (WORDS - 1))
-    return F.array_distinct(F.transform(starts, lambda i: F.xxhash64(F.slice("words", i, WORDS))))
+def _words() -> Column:
+    """The distinct words of a line in lower case."""
+    return F.array_remove(F.array_distinct(F.split(F.lower("line"), r"\s+")), "")
 
 
-def _rarity(shingles: DataFrame) -> Column:
-    """A byte for each bucket, which grows with the number of shingles that the bucket has."""
-    counts = shingles.groupBy(_bucket(F.col("shingle")).alias("bucket")).count().collect()
+def _bucket(word: Column) -> Column:
+    return F.pmod(word, F.lit(COUNT_BUCKETS)).cast("int")
+
+
+def _rarity(documents: DataFrame) -> Column:
+    """A byte for each bucket, which grows with the number of lines that have the bucket's words."""
+    words = _lines(documents).select(F.explode(_words()).alias("word"))
+    counts = words.groupBy(_bucket(F.xxhash64("word")).alias("bucket")).count().collect()
     grades = bytearray(COUNT_BUCKETS)
     for place, row in enumerate(sorted(counts, key=lambda row: (row["count"], row["bucket"]))):
-        grades[row["bucket"]] = 256 * place // len(counts)
+        grades[row["bucket"]] = GRADES * place // len(counts)
     return F.lit(grades)
 
 
-def _bucket(shingle: Column) -> Column:
-    return F.pmod(shingle, F.lit(COUNT_BUCKETS)).cast("int")
+def _tokens(lines: DataFrame, grades: Column) -> DataFrame:
+    """Each line's place and ``tokens``: a number for each distinct word, rarest first."""
+
+    def token(word: Column) -> Column:
+        code = F.xxhash64(word)
+        grade = F.ascii(F.substring(grades, _bucket(code) + 1, F.lit(1)).cast("string"))
+        return F.shiftleft(grade.cast("long"), TOKEN_BITS).bitwiseOR(F.shiftrightunsigned(code, 64 - TOKEN_BITS))
+
+    # Explode_outer keeps later expressions from computing the tokens again.
+    return lines.select(*LINE, F.explode_outer(F.array(F.array_sort(F.transform(_words(), token)))).alias("tokens"))
+
+
+def _summary() -> Column:
+    """64 bits, each the parity of the tokens that fall on it: sets differ in at least as many tokens as summaries in bits."""
+    one = F.lit(1).cast("long")
+    return F.aggregate("tokens", F.lit(0).cast("long"), lambda bits, t: bits.bitwiseXOR(F.call_function("shiftleft", one, t.bitwiseAND(63).cast("int"))))
+
+
+def _distinct_sets(lines: DataFrame) -> DataFrame:
+    """The first line of each set of words, with the set's size, summary and prefix."""
+    first = F.min(F.struct(*LINE, "size", "bits", "prefix")).alias("line")
+    return lines.groupBy("same_a", "same_b").agg(first).select("line.*")
 
 
-def _by_rarity(shingles: DataFrame) -> DataFrame:
-    """Each line's size and the shingles of its prefix, rarest first."""
-    grades = _rarity(shingles.select(F.explode_outer("shingles").alias("shingle")))
-    graded = F.transform("shingles", lambda s: F.struct(F.substring(grades, _bucket(s) + 1, F.lit(1)).alias("n"), s.alias("s")))
-    size = F.size("shingles")
-    prefix = F.slice(F.sort_array(graded), 1, size - F.ceil(size * SIMILARITY).cast("int") + 1)
-    return shingles.select(*LINE, "same_a", "same_b", size.alias("size"), F.transform(prefix, lambda x: x["s"]).alias("prefix"))
+def _similar(x: str, y: str, position: bool) -> Column:
+    """Whether lengths, summaries and, if asked for, a shared word's positions allow two sets to be similar."""
+    size, other = F.col(f"{x}.size"), F.col(f"{y}.size")
+    # Tokens that only one of the sets may have.
+    spare = F.floor((size + other) * ((1 - SIMILARITY) / (1 + SIMILARITY)) + 1e-9)
+    allowed = F.bit_count(F.col(f"{x}.bits").bitwiseXOR(F.col(f"{y}.bits"))) <= spare
+    if position:
+        # Before the rarest shared word, every token belongs to one set alone.
+        allowed = (F.col(f"{x}.position") + F.col(f"{y}.position") <= spare) & allowed
+    return (F.abs(size - other) <= spare) & allowed
+
+
+def _earlier(x: str, y: str) -> Column:
+    return F.struct(f"{y}.doc_id", f"{y}.line_no") < F.struct(f"{x}.doc_id", f"{x}.line_no")
+
+
+def _pairs(joined: DataFrame) -> DataFrame:
+    """Each line of ``x`` with the line of ``y`` that it may match."""
+    places = [F.col(f"x.{c}") for c in LINE] + [F.col(f"y.{c}").alias(m) for c, m in zip(LINE, MATCH, strict=True)]
+    return joined.select(*places).distinct()
 
 
 def _place_bit() -> tuple[Column, Column]:
@@ -76,65 +113,53 @@ def _wanted(lines: DataFrame) -> Column:
     return found.bitwiseAND(bit) != 0
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs of a line and an earlier one whose sets are similar enough, with the first such match."""
+def _verified(pairs: DataFrame, documents: DataFrame) -> DataFrame:
+    """The lines that are similar enough to an earlier one, with the first such match among the pairs."""
     pairs = saved(pairs, "pairs")
-    earlier = [F.col("match_doc_id").alias("doc_id"), F.col("match_line_no").alias("line_no")]
-    own = sets.where(_wanted(pairs)).select(*LINE, F.col("shingles").alias("own"))
-    other = sets.where(_wanted(pairs.select(*earlier)))
-    other = other.select(F.col("doc_id").alias("match_doc_id"), F.col("line_no").alias("match_line_no"), F.col("shingles").alias("other"))
-    both = pairs.join(own, LINE).join(other, ["match_doc_id", "match_line_no"])
+    places = pairs.select(*LINE).union(pairs.select(*MATCH)).distinct()
+    sets = _lines(documents).where(_wanted(places)).select(*LINE, _words().alias("own")).dropDuplicates(LINE)
+    other = sets.select(*(F.col(c).alias(m) for c, m in zip(LINE, MATCH, strict=True)), F.col("own").alias("other"))
+    both = pairs.join(sets, LINE).join(other, MATCH)
     shared = F.size(F.array_intersect("own", "other"))
-    similar = both.where(shared >= SIMILARITY * (F.size("own") + F.size("other") - shared))
-    return similar.groupBy(*LINE).agg(F.min(F.struct("match_doc_id", "match_line_no")).alias("match"))
+    similar = both.where(shared >= SIMILARITY * (F.size("own") + F.size("other") - shared) - 1e-9)
+    return similar.groupBy(*LINE).agg(F.min(F.struct(*MATCH)).alias("match"))
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
     """Lines with an earlier match: ``doc_id``, ``line_no`` from 0, and ``match``, the place of an earlier line.
 
     Earlier means a smaller ``doc_id``, or the same and a smaller line number.  A
-    match shares at least ``SIMILARITY`` of all their shingles of ``WORDS`` words, or,
-    for a line with fewer words, is the same word for word.
+    match has at least ``SIMILARITY`` of all distinct words of both lines, whatever
+    their case and order.  Lines of any length are compared.
     """
-    same = [F.xxhash64("words").alias("same_a"), F.xxhash64(F.lit(1), "words").alias("same_b")]
-    shingles = _lines(documents).select(*LINE, *same, _shingles().alias("shingles"))
-    # Word-for-word copies meet by the hash of their words; only the first goes on.
-    places = saved(_lines(documents, 1).select(*LINE, *same), "lines")
-    first = places.groupBy("same_a", "same_b").agg(F.min(F.struct(*LINE)).alias("match"), F.count("*").alias("copies"))
-    copies = places.join(first.where("copies > 1"), ["same_a", "same_b"])
+    size = F.size("tokens")
+    prefix = F.slice("tokens", 1, size - F.ceil(size * SIMILARITY - 1e-9).cast("int") + 1)
+    same = [F.xxhash64("tokens").alias("same_a"), F.xxhash64(F.lit(1), "tokens").alias("same_b")]
+    tokens = _tokens(_lines(documents), _rarity(documents))
+    lines = saved(tokens.select(*LINE, *same, size.alias("size"), _summary().alias("bits"), prefix.alias("prefix")), "lines")
+
+    # Lines with the same words meet by the hash of their set; only the first goes on.
+    first = lines.groupBy("same_a", "same_b").agg(F.min(F.struct(*LINE)).alias("match"), F.count("*").alias("copies"))
+    copies = lines.select(*LINE, "same_a", "same_b").join(first.where("copies > 1"), ["same_a", "same_b"])
     copies = copies.where(F.struct(*LINE) > F.col("match")).select(
-        *LINE, F.struct(F.col("match.doc_id").alias("match_doc_id"), F.col("match.line_no").alias("match_line_no")).alias("match")
+        *LINE, F.struct(*(F.col(f"match.{c}").alias(m) for c, m in zip(LINE, MATCH, strict=True))).alias("match")
     )
+    sets = saved(_distinct_sets(lines), "sets")
 
-    one = _by_rarity(shingles).groupBy("same_a", "same_b").agg(F.min(F.struct(*LINE, "size", "prefix")).alias("line")).select("line.*")
-    index = one.select(*LINE, "size", F.posexplode("prefix").alias("position", "shingle"))
-    in_list = Window.partitionBy("shingle").orderBy(*LINE)
-    shared = index.select(
-        "*",
-        F.lag("doc_id").over(in_list).isNotNull().alias("later"),
-        F.lead("doc_id").over(in_list).isNotNull().alias("earlier"),
-        F.first(F.struct(*LINE)).over(in_list).alias("head"),
-    )
-    shared = saved(shared.where("later or earlier"), "shared")
-
-    sets = _lines(documents).where(_wanted(shared)).select(*LINE, _shingles().alias("shingles"))
-    sets = saved(sets.join(shared.select(*LINE).distinct(), LINE, "left_semi"), "sets")
-
-    # Most lines of a family of near copies match the first of a list, which needs one pair per line.
-    heads = shared.where("later").select(*LINE, F.col("head.doc_id").alias("match_doc_id"), F.col("head.line_no").alias("match_line_no"))
-    by_head = saved(_verified(heads.distinct(), sets), "matches")
-    # What is left is compared with every earlier line of its lists that length and position allow.
-    left = shared.where("later").join(by_head, LINE, "left_anti").alias("x")
-    size, other = F.col("x.size"), F.col("y.size")
-    needed = F.ceil((size + other) * (SIMILARITY / (1 + SIMILARITY)) - 1e-9)
-    reachable = 1 + F.least(size - F.col("x.position"), other - F.col("y.position")) - 1
-    pairs = left.join(shared.alias("y"), F.col("x.shingle") == F.col("y.shingle")).where(
-        (F.struct("y.doc_id", "y.line_no") < F.struct("x.doc_id", "x.line_no"))
-        & (F.least(size, other) >= SIMILARITY * F.greatest(size, other) - 1e-9)
-        & (reachable >= needed)
-    )
-    pairs = pairs.select("x.doc_id", "x.line_no", F.col("y.doc_id").alias("match_doc_id"), F.col("y.line_no").alias("match_line_no"))
-    return copies.unionByName(by_head).unionByName(_verified(pairs.distinct(), sets))
+    # Most lines of a family of near copies match the first that shares two of their three
+    # rarest words, which needs three pairs per line, however large the family is.
+    two = F.array(*(F.xxhash64(F.get("prefix", F.lit(a)), F.get("prefix", F.lit(b))) for a, b in ((0, 1), (0, 2), (1, 2))))
+    keyed = sets.select(*LINE, "size", "bits", F.explode(two).alias("key"))
+    heads = keyed.groupBy("key").agg(F.min(F.struct(*LINE, "size", "bits")).alias("head"), F.count("*").alias("n"))
+    heads = heads.where("n > 1").select("key", "head.*")
+    by_head = keyed.alias("x").join(heads.alias("y"), F.col("x.key") == F.col("y.key")).where(_earlier("x", "y") & _similar("x", "y", False))
+    by_head = saved(_verified(_pairs(by_head), documents), "matches")
+
+    # What is left is compared with every earlier line that shares a word of its prefix.
+    index = sets.select(*LINE, "size", "bits", F.posexplode("prefix").alias("position", "token"))
+    left = sets.join(by_head, LINE, "left_anti").select(*LINE, "size", "bits", F.posexplode("prefix").alias("position", "token"))
+    pairs = left.alias("x").join(index.alias("y"), F.col("x.token") == F.col("y.token")).where(_similar("x", "y", True) & _earlier("x", "y"))
+    return copies.unionByName(by_head).unionByName(_verified(_pairs(pairs), documents))
 
 
 def without_repeated_lines(documents: DataFrame) -> DataFrame:
@@ -142,7 +167,10 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
 
     Adds ``removed_lines``, an array of each removed line's ``line_no`` and the
     ``match_doc_id`` and ``match_line_no`` of an earlier line, empty where nothing was
-    removed.  Blank lines stay, as do null texts and rows with a null ``doc_id``.  Rows that share a ``doc_id`` share its decisions.
+    removed; it takes the place of an input column of that name.  Blank lines stay, as
+    do null texts and rows with a null ``doc_id``.  Rows that share a ``doc_id`` are
+    one document to the join: a line goes from all of them if it matches an earlier
+    line in any.
     """
     removed = repeated_lines(documents.select("doc_id", "text"))
     by_document = removed.groupBy("doc_id").agg(

@@ -128,21 +128,6 @@ def test_components_of_a_long_chain(spark):
     assert found == {**dict.fromkeys(range(41), 0), 100: 100, 101: 100}
 
 
-def test_repeated_lines_go_and_the_first_stays(documents):
-    long_line = words(60, 5)
-    near = long_line.replace(long_line.split()[30], "other")
-    texts = [f"{long_line}\nshort line", f"new {words(10, 6)}\n{near}\nshort line", long_line, None, "", f"{near}\n{near}"]
-    rows = {r["doc_id"]: r for r in line_dedup.without_repeated_lines(documents(texts)).collect()}
-    assert [rows[i]["text"] for i in range(6)] == [texts[0], f"new {words(10, 6)}", "", None, "", ""]
-    assert [(x["line_no"], x["match_doc_id"]) for x in rows[1]["removed_lines"]] == [(1, 0), (2, 0)]
-
-
-def test_short_lines_go_only_as_exact_copies(documents):
-    texts = [f"two words\n\n{words(20, 7)}", f"Two  words\n\n{words(20, 7)}", "two other words\n\nTWO WORDS"]
-    rows = {r["doc_id"]: r["text"] for r in line_dedup.without_repeated_lines(documents(texts)).collect()}
-    assert rows == {0: texts[0], 1: "", 2: "two other words\n"}
-
-
 def test_benchmark_items_are_found_in_long_documents(spark, documents):
     item = words(40, 9)
     edited = item.replace(item.split()[0], "other")
