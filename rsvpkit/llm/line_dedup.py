@@ -24,6 +24,8 @@ FILTER_CELLS = 1 << 17
 
 LINE = ["doc_id", "line_no"]
 MATCH = ["match_doc_id", "match_line_no"]
+# A set's size and two summaries of its members.
+SET = ["size", "bits", "more_bits"]
 
 
 def _lines(documents: DataFrame) -> DataFrame:
@@ -63,32 +65,38 @@ def _tokens(lines: DataFrame, grades: Column) -> DataFrame:
     return lines.select(*LINE, F.explode_outer(F.array(F.array_sort(F.transform(_words(), token)))).alias("tokens"))
 
 
-def _summary() -> Column:
-    """64 bits, each the parity of the tokens that fall on it: sets differ in at least as many tokens as summaries in bits."""
+def _summary(shift: int) -> Column:
+    """64 bits, each the parity of the tokens that fall on it: sets differ in at least as many tokens as summaries in bits.
+
+    Each ``shift`` takes other bits of a token, for a summary of its own.
+    """
     one = F.lit(1).cast("long")
-    return F.aggregate("tokens", F.lit(0).cast("long"), lambda bits, t: bits.bitwiseXOR(F.call_function("shiftleft", one, t.bitwiseAND(63).cast("int"))))
+    return F.aggregate("tokens", F.lit(0).cast("long"), lambda bits, t: bits.bitwiseXOR(F.call_function("shiftleft", one, F.shiftright(t, shift).bitwiseAND(63).cast("int"))))
+
+
+def _half(token: Column) -> Column:
+    return (token.bitwiseAND(0xFFFFFFFF) - (1 << 31)).cast("int")
 
 
 def _distinct_sets(lines: DataFrame) -> DataFrame:
     """The first line of each set of words, with the set's size, summary and prefix."""
-    first = F.min(F.struct(*LINE, "size", "bits", "prefix")).alias("line")
+    first = F.min(F.struct(*LINE, *SET, "prefix")).alias("line")
     return lines.groupBy("same_a", "same_b").agg(first).select("line.*")
 
 
-def _similar(x: str, y: str, position: bool) -> Column:
-    """Whether lengths, summaries and, if asked for, a shared word's positions allow two sets to be similar."""
-    size, other = F.col(f"{x}.size"), F.col(f"{y}.size")
-    # Tokens that only one of the sets may have.
+def _similar(*positions: str) -> Column:
+    """Whether lengths, summaries and a shared word's positions, if given, allow the sets of ``x`` and ``y`` to be similar."""
+    size, other = F.col("x.size"), F.abs("y.size")
+    # Tokens that only one of the sets may have.  Before the rarest shared word, every token is one of these.
     spare = F.floor((size + other) * ((1 - SIMILARITY) / (1 + SIMILARITY)) + 1e-9)
-    allowed = F.bit_count(F.col(f"{x}.bits").bitwiseXOR(F.col(f"{y}.bits"))) <= spare
-    if position:
-        # Before the rarest shared word, every token belongs to one set alone.
-        allowed = (F.col(f"{x}.position") + F.col(f"{y}.position") <= spare) & allowed
-    return (F.abs(size - other) <= spare) & allowed
+    allowed = F.abs(size - other) <= spare
+    for bits in SET[1:]:
+        allowed &= F.bit_count(F.col(f"x.{bits}").bitwiseXOR(F.col(f"y.{bits}"))) <= spare
+    return allowed & (sum(map(F.col, positions), F.lit(0)) <= spare)
 
 
-def _earlier(x: str, y: str) -> Column:
-    return F.struct(f"{y}.doc_id", f"{y}.line_no") < F.struct(f"{x}.doc_id", f"{x}.line_no")
+def _earlier() -> Column:
+    return F.struct("y.doc_id", "y.line_no") < F.struct("x.doc_id", "x.line_no")
 
 
 def _pairs(joined: DataFrame) -> DataFrame:
@@ -133,10 +141,12 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     their case and order.  Lines of any length are compared.
     """
     size = F.size("tokens")
-    prefix = F.slice("tokens", 1, size - F.ceil(size * SIMILARITY - 1e-9).cast("int") + 1)
+    # Half of a token will do to find candidates.
+    prefix = F.transform(F.slice("tokens", 1, size - F.ceil(size * SIMILARITY - 1e-9).cast("int") + 1), _half)
     same = [F.xxhash64("tokens").alias("same_a"), F.xxhash64(F.lit(1), "tokens").alias("same_b")]
     tokens = _tokens(_lines(documents), _rarity(documents))
-    lines = saved(tokens.select(*LINE, *same, size.alias("size"), _summary().alias("bits"), prefix.alias("prefix")), "lines")
+    summaries = [_summary(shift).alias(bits) for shift, bits in ((0, "bits"), (6, "more_bits"))]
+    lines = saved(tokens.select(*LINE, *same, size.alias("size"), *summaries, prefix.alias("prefix")), "lines")
 
     # Lines with the same words meet by the hash of their set; only the first goes on.
     first = lines.groupBy("same_a", "same_b").agg(F.min(F.struct(*LINE)).alias("match"), F.count("*").alias("copies"))
@@ -149,16 +159,20 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     # Most lines of a family of near copies match the first that shares two of their three
     # rarest words, which needs three pairs per line, however large the family is.
     two = F.array(*(F.xxhash64(F.get("prefix", F.lit(a)), F.get("prefix", F.lit(b))) for a, b in ((0, 1), (0, 2), (1, 2))))
-    keyed = sets.select(*LINE, "size", "bits", F.explode(two).alias("key"))
-    heads = keyed.groupBy("key").agg(F.min(F.struct(*LINE, "size", "bits")).alias("head"), F.count("*").alias("n"))
+    keyed = sets.select(*LINE, *SET, F.explode(two).alias("key"))
+    heads = keyed.groupBy("key").agg(F.min(F.struct(*LINE, *SET)).alias("head"), F.count("*").alias("n"))
     heads = heads.where("n > 1").select("key", "head.*")
-    by_head = keyed.alias("x").join(heads.alias("y"), F.col("x.key") == F.col("y.key")).where(_earlier("x", "y") & _similar("x", "y", False))
+    by_head = keyed.alias("x").join(heads.alias("y"), F.col("x.key") == F.col("y.key")).where(_earlier() & _similar())
     by_head = saved(_verified(_pairs(by_head), documents), "matches")
 
-    # What is left is compared with every earlier line that shares a word of its prefix.
-    index = sets.select(*LINE, "size", "bits", F.posexplode("prefix").alias("position", "token"))
-    left = sets.join(by_head, LINE, "left_anti").select(*LINE, "size", "bits", F.posexplode("prefix").alias("position", "token"))
-    pairs = left.alias("x").join(index.alias("y"), F.col("x.token") == F.col("y.token")).where(_similar("x", "y", True) & _earlier("x", "y"))
+    # What is left is compared with every earlier line that shares a word of its prefix.  A line
+    # that has its match gets a negative size, which is near no other: so both sides of the join
+    # have the same rows, and Spark shuffles them once.
+    found = sets.join(by_head.select(*LINE, F.lit(-1).alias("sign")), LINE, "left")
+    found = found.withColumn("size", F.col("size") * F.coalesce("sign", F.lit(1)))
+    index = found.select(*LINE, *SET, F.posexplode("prefix").alias("position", "token"))
+    pairs = index.alias("x").join(index.alias("y"), F.col("x.token") == F.col("y.token"))
+    pairs = pairs.where(_similar("x.position", "y.position") & _earlier())
     return copies.unionByName(by_head).unionByName(_verified(_pairs(pairs), documents))
 
 
