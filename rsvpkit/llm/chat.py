@@ -78,7 +78,8 @@ def _assemble(turns: list[tuple[str, list[int], list[int]]], tokens: ChatTokens)
 
 
 def _in_order(df: DataFrame, *order: str) -> DataFrame:
-    return df.repartition("conv_id").sortWithinPartitions("conv_id", *order)
+    """Rows of each conversation together; ``conv_id`` becomes a text, since pandas would round long ids beside nulls."""
+    return df.repartition("conv_id").sortWithinPartitions("conv_id", *order).withColumn("conv_id", F.col("conv_id").cast("string"))
 
 
 def format_conversations(conversations: DataFrame, tokenizer: str) -> DataFrame:

@@ -136,7 +136,7 @@ def _write_file(folder: str, name: str, doc_ids: list, texts: list[bytes]) -> pd
     out.write(zlib.compress(symbols.astype("<u4").tobytes() + share.astype("<u4").tobytes()))
     header_bytes = out.size - header_offset
     out.commit()
-    return pd.DataFrame(rows).assign(header_offset=header_offset, header_bytes=header_bytes)
+    return pd.DataFrame(rows, dtype=object).assign(header_offset=header_offset, header_bytes=header_bytes)
 
 
 def write_token_files(documents: DataFrame, folder: str, tokenizer: str) -> None:
@@ -162,6 +162,8 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str) -> None
 
     weight = F.coalesce(F.octet_length("text"), F.lit(0)) + 1
     ordered = in_key_order(documents.select("doc_id", "text"), "doc_id", weight)
+    # As texts, since pandas would turn long ids beside nulls into rounded doubles.
+    ordered = ordered.withColumn("doc_id", F.col("doc_id").cast("string"))
     ordered.mapInPandas(write, MANIFEST).write.parquet(f"{folder}/manifest")
 
 

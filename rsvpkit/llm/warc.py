@@ -104,7 +104,7 @@ def write_archives(
                 if range_no != part:
                     if archives:
                         archives.close()
-                        yield pd.DataFrame(archives.rows)
+                        yield pd.DataFrame(archives.rows, dtype=object)
                     part, archives = range_no, _Archives(folder, f"pages-{range_no:06d}", archive_bytes)
                 page_id = None if pd.isna(page_id) else int(page_id)
                 if page_id != at:
@@ -117,10 +117,12 @@ def write_archives(
                 archives.add(page_id, _record(page_id, url, payload, original, date))
         if archives:
             archives.close()
-            yield pd.DataFrame(archives.rows)
+            yield pd.DataFrame(archives.rows, dtype=object)
 
     ordered = in_key_order(both, "page_id", F.coalesce(F.octet_length("html"), F.lit(0)) + 1)
     ordered = ordered.sortWithinPartitions("range_no", "page_id", F.col("html").isNotNull(), "url", "html")
+    # As texts, since pandas would turn long ids beside nulls into rounded doubles.
+    ordered = ordered.withColumns({c: F.col(c).cast("string") for c in ("page_id", "refers_to")})
     ordered.mapInPandas(write, MANIFEST).write.parquet(f"{folder}/manifest")
 
 
@@ -180,5 +182,5 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _frame(rows: list[tuple]) -> pd.DataFrame:
-    frame = pd.DataFrame(rows, columns=[part.split()[0] for part in RECORDS.split(", ")])
+    frame = pd.DataFrame(rows, columns=[part.split()[0] for part in RECORDS.split(", ")], dtype=object)
     return frame.astype({"page_id": "Int64", "refers_to": "Int64"})
