@@ -173,7 +173,12 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     index = found.select(*LINE, *SET, F.posexplode("prefix").alias("position", "token"))
     pairs = index.alias("x").join(index.alias("y"), F.col("x.token") == F.col("y.token"))
     pairs = pairs.where(_similar("x.position", "y.position") & _earlier())
-    return copies.unionByName(by_head).unionByName(_verified(_pairs(pairs), documents))
+    pairs = saved(_pairs(pairs), "candidates")
+    # The first candidate settles most lines; only the others need all of theirs verified.
+    nearest = pairs.groupBy(*LINE).agg(F.min(F.struct(*MATCH)).alias("match")).select(*LINE, "match.*")
+    by_first = saved(_verified(nearest, documents), "matches")
+    rest = _verified(pairs.join(by_first, LINE, "left_anti"), documents)
+    return copies.unionByName(by_head).unionByName(by_first).unionByName(rest)
 
 
 def without_repeated_lines(documents: DataFrame) -> DataFrame:
