@@ -1,18 +1,14 @@
 """Choosing documents that read like good text, by importance resampling.
 
 Two generative models of hashed character n-grams are compared: one of the
-target text (documents labelled good) and one of raw text.  Raw text is seen
-in three ways, and the least favourable ratio counts:
+target text (documents labelled good) and one of raw text (all documents).  The
+mean log ratio over a document's n-grams ranks every document, whatever its
+length; text that repeats itself or is built unlike the target falls far below.
 
-* every n-gram of every document, which exposes text that repeats itself or is
-  built unlike the target;
-* the n-grams that documents of any label have at least once, which exposes
-  telling runs of characters in text that is otherwise like the target;
-* the whole words that these documents have, which exposes telling words made
-  of common n-grams.
-
-An n-gram or word is telling if the labels are evidence enough that its share of
-good documents is no accident, so few labels suffice for a clear case.
+A few words can spoil text that is otherwise like the target.  So telling n-grams
+and words, those that labelled documents have but good ones nearly never, lower
+the ratio by their own.  The labels must be evidence enough that this is no
+accident, so few suffice for a clear case.
 
 Documents are then sampled without replacement in proportion to their ratio:
 the ratio's logarithm plus Gumbel noise, of which the largest are taken.
@@ -36,12 +32,12 @@ BUCKET_BITS = 18
 WORD_BITS = 20
 # Words are counted behind the n-grams.
 BUCKETS, FEATURES = 1 << BUCKET_BITS, (1 << BUCKET_BITS) + (1 << WORD_BITS)
-# Labelled documents used: half fit the target model and the raw model of labelled text, half set the thresholds.
+# Labelled documents used: half fit the target model and the raw model of labelled text, half set the limits.
 LABELLED_ROWS = 40_000
-# Share of the labelled good documents that may fall below each threshold.
+# Share of the labelled good documents whose telling n-grams or words may count against them.
 GOOD_LOST = 0.005
-# Weight of the Gumbel noise: the lower, the less often a document near the threshold changes sides.
-TEMPERATURE = 0.1
+# Weights are those of a text of this many n-grams, so that long documents gain nothing by length.
+TYPICAL_NGRAMS = 1000
 # Occurrences added to every count of a weight.
 SMOOTHING = 3.0
 # The log ratio from which an n-gram or word can be telling, and what is added to its counts for this.
@@ -61,7 +57,7 @@ def _words(text: str | None) -> np.ndarray:
 
 
 class Labels:
-    """Labelled documents by id: for fitting (``held_out`` false) or for setting thresholds."""
+    """Labelled documents by id: for fitting (``held_out`` false) or for setting limits."""
 
     def __init__(self, rows: pd.DataFrame):
         rows = rows.sort_values("doc_id", ignore_index=True)
@@ -150,12 +146,26 @@ def _surprise(count: np.ndarray, expected: np.ndarray) -> np.ndarray:
     return count * np.log(np.where(some, count, 1) / np.where(some, expected, 1))
 
 
+def _limit(weights: np.ndarray, good: np.ndarray) -> float:
+    """The weight, zero at most, that puts the fewest labelled documents on the wrong side.
+
+    Good documents belong at or above it.  It lies halfway between two documents.
+    """
+    order = np.argsort(weights, kind="stable")
+    weights, good = weights[order], good[order]
+    gain = np.concatenate([[0], np.cumsum(np.where(good, -1, 1))])
+    gain[np.concatenate([[False], weights[:-1] == weights[1:], [False]])[: len(gain)]] = -len(gain)
+    at = int(np.argmax(gain))
+    around = weights[max(at - 1, 0) : at + 1]
+    return min(0.0, float(around.mean())) if good.any() else 0.0
+
+
 def importance(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The log importance weight of every document: ``doc_id``, ``log_weight``.
 
     A weight of zero or more means that the document reads like the target.
     Empty and null texts hold no evidence against them.  Without any good
-    labelled document all weights are positive.
+    labelled document no weight is negative.
     """
     sample = labelled_sample(labels)
     every, good, labelled, labelled_good = _counts(documents, sample)
@@ -168,35 +178,38 @@ def importance(documents: DataFrame, labels: DataFrame) -> DataFrame:
         for batch in batches:
             rows = [score_text(text) for text in batch["text"]]
             scores = pd.DataFrame(rows, columns=views)
-            yield scores.assign(doc_id=batch["doc_id"], good=labels_of(batch["doc_id"]))[["doc_id", *views, "good"]]
+            yield scores.assign(doc_id=batch["doc_id"], label=sample.of(batch["doc_id"], held_out=True))[["doc_id", *views, "label"]]
 
     def score_text(text: str | None) -> tuple[float, ...]:
+        if not text:
+            return 0.0, 0.0, 0.0
         found = _buckets(text)
-        weights = by_occurrence[found], by_presence[np.unique(found)], by_word[_words(text) - BUCKETS]
-        return tuple(float(w.sum(dtype=np.float64)) for w in weights)
-
-    def labels_of(doc_ids: pd.Series) -> np.ndarray:
-        return sample.of(doc_ids, held_out=True) == GOOD
+        telling = by_presence[np.unique(found)], by_word[_words(text) - BUCKETS]
+        mean = by_occurrence[found].mean(dtype=np.float64) if len(found) else 0.0
+        return float(mean), *(float(w.sum(dtype=np.float64)) for w in telling)
 
-    schema = "doc_id long, occurrence double, presence double, words double, good boolean"
+    schema = "doc_id long, occurrence double, presence double, words double, label long"
     scores = saved(documents.select("doc_id", "text").mapInPandas(score, schema), "scores")
-    lowest = scores.where("good").agg(*(F.percentile(c, GOOD_LOST) for c in views)).first()
-    cuts = [min(0.0, value or 0.0) - 1e-6 for value in lowest]
-    weight = F.least(*(F.col(view) - cut for view, cut in zip(views, cuts, strict=True)))
-    return scores.select("doc_id", weight.alias("log_weight"))
+    lowest = scores.where(F.col("label") == GOOD).agg(*(F.percentile(c, GOOD_LOST) for c in views[1:])).first()
+    against = (F.least(F.lit(0.0), F.col(c) - min(0.0, value or 0.0)) for c, value in zip(views[1:], lowest, strict=True))
+    ratios = scores.select("doc_id", "label", sum(against, F.col("occurrence")).alias("ratio"))
+    # At most half of the labelled sample.
+    known = ratios.where(F.col("label") != UNKNOWN).select("ratio", "label").toArrow()
+    limit = _limit(known["ratio"].to_numpy(), known["label"].to_numpy() == GOOD)
+    return ratios.select("doc_id", (TYPICAL_NGRAMS * (F.col("ratio") - limit)).alias("log_weight"))
 
 
 def resample(documents: DataFrame, labels: DataFrame, size: int | None = None) -> DataFrame:
     """A sample of ``size`` documents without replacement, weighted by importance.
 
     Returns ``doc_id``, ``log_weight`` and ``sampling_key``, the weight with Gumbel
-    noise at ``TEMPERATURE``.  Without ``size``, as many are taken as have a weight of zero or more.
+    noise.  Without ``size``, as many are taken as have a weight of zero or more.
     The noise is a hash of ``doc_id``, so equal input gives an equal sample.
     """
     weights = importance(documents, labels)
     uniform = (F.xxhash64("doc_id", F.lit("gumbel")) / 2.0**64) + 0.5
     noise = -F.log(-F.log(F.greatest(F.least(uniform, F.lit(1 - 1e-16)), F.lit(1e-300))))
-    keyed = saved(weights.withColumn("sampling_key", F.col("log_weight") + TEMPERATURE * noise), "keys")
+    keyed = saved(weights.withColumn("sampling_key", F.col("log_weight") + noise), "keys")
     if size is None:
         size = keyed.where("log_weight >= 0").count()
     ordered = keyed.select("doc_id", "log_weight", (-F.col("sampling_key")).alias("place"), F.lit(1).alias("one"))

@@ -6,13 +6,15 @@ All texts, turns and vectors are made up for the tests.
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import zlib
 from array import array
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pytest
 from tokenizers import Tokenizer
 
@@ -176,6 +178,37 @@ def test_quality_sample_keeps_good_text(spark, documents):
     assert len(kept & set(range(300))) >= 290 and not kept & set(range(300, 400)) and {400, 401} <= kept
 
 
+def test_importance_is_the_mean_log_ratio_of_two_models(spark, documents):
+    common = words(300, 13).split()
+    texts = [" ".join(random.Random(i).choices(common, k=20 + i)) for i in range(60)] + ["so " * 300] * 2 + ["", None, "a"]
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(0, 60, 2)], "doc_id long, quality int, toxic int")
+    sample = quality.labelled_sample(labels)
+    fitted = sample.of(pd.Series(range(len(texts))), held_out=False) == quality.GOOD
+
+    def runs(text):
+        padded = f" {text} "
+        return [padded[i : i + quality.NGRAM] for i in range(len(padded) - quality.NGRAM + 1)] if text else []
+
+    raw = Counter(run for text in texts for run in runs(text))
+    target = Counter(run for text, fits in zip(texts, fitted, strict=True) if fits for run in runs(text))
+    share = target.total() / raw.total()
+    ratio = {run: math.log((target[run] + quality.SMOOTHING) / (n * share + quality.SMOOTHING)) for run, n in raw.items()}
+    means = np.array([np.mean([ratio[run] for run in runs(text)] or [0.0]) for text in texts])
+    weights = {r["doc_id"]: r["log_weight"] for r in quality.importance(documents(texts), labels).collect()}
+    found = np.array([weights[i] for i in range(len(texts))]) / quality.TYPICAL_NGRAMS
+    # Few runs share a hash bucket, so the ratios agree but for these.
+    assert np.abs((found - found[62]) - (means - means[62])).max() < 0.02
+    assert found[60] < 0 <= found[62] == found[63] == found[64]
+
+
+@pytest.mark.parametrize(
+    ("weights", "good", "limit"),
+    [([-3, -2, -1, 1], [0, 0, 1, 1], -1.5), ([-4, -2, -2, -1], [1, 0, 0, 1], -1.5), ([-2, -2, -1], [0, 1, 1], -2), ([2, 4], [0, 1], 0), ([-1], [0], 0), ([], [], 0)],
+)
+def test_limit_puts_the_fewest_documents_on_the_wrong_side(weights, good, limit):
+    assert quality._limit(np.array(weights, float), np.array(good, bool)) == limit
+
+
 def test_few_labels_suffice_to_reject_telling_words(spark, documents):
     common = words(400, 12).split()
     texts = [" ".join(random.Random(i).choices(common, k=80)) for i in range(400)]
