@@ -29,8 +29,10 @@ from rsvpkit.operators import (
     parse,
     reports,
     restate,
+    rolling,
     spellings,
     tables,
+    trends,
     windows,
 )
 from rsvpkit.schema import PARSED_COLUMNS
@@ -448,6 +450,20 @@ def report_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def rolling_distinct_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct events and members per country for every report hour, from stored hourly sketches."""
+    log = log_table(spark, tables_dir)
+    summaries = rolling.SketchStore(f"{work_dir(spark, 'rolling_distinct_counts', tables_dir)}/sketches")
+    summaries.add(parse.parse_rsvps(log))
+    return rolling.distinct_counts(summaries.read(spark), documents.log_hours(log))
+
+
+def trending_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each country's three topics that rose most above their share of the day before, for every report hour."""
+    log = log_table(spark, tables_dir)
+    return trends.trending_topics(trends.hourly_listings(parse.parse_log(log)), documents.log_hours(log))
+
+
 def report_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store every hour's reports as its run saw the log, then replace those that late messages made wrong."""
     root = work_dir(spark, "report_restatement", tables_dir)

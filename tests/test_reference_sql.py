@@ -40,6 +40,8 @@ def _norm(v):
             return json.dumps(json.loads(v), sort_keys=True)
         except ValueError:  # a name that only looks like JSON
             return v
+    if isinstance(v, float):  # logarithms differ in their last digits
+        return float(f"{v:.11g}")
     if isinstance(v, decimal.Decimal):
         return int(v)
     return v
@@ -72,7 +74,7 @@ def test_job_equals_reference_sql(spark, duck, sf001, name):
 
 # The odd tables repeat keys and rows and hold nulls; the parse and version rules matter most there.
 ODD_JOBS = ["parse_messages", "corrupt_records", "events_by_group_table", "groups_by_city_table", "report_documents",
-            "top_topic_per_country", "groups_per_state", "event_store_merge", "report_fetch", "lookup_answers"]
+            "top_topic_per_country", "groups_per_state", "event_store_merge", "report_fetch", "lookup_answers", "trending_topics"]
 
 
 @pytest.mark.parametrize("name", ODD_JOBS)
