@@ -480,10 +480,14 @@ def report_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def event_store_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert the log's event versions into the stored event table, replacing it."""
-    target = store.VersionedTable(f"{work_dir(spark, 'event_store', tables_dir)}/event_store")
+    root = work_dir(spark, "event_store", tables_dir)
+    target = store.VersionedTable(f"{root}/event_store")
     current = target.read(spark)
     if current is None:
         current = _read_table(spark, tables_dir, "event_store")
-    merged = merge.merge_event_store(current, tables.event_versions(messages(spark, tables_dir)))
+    # The merge reads the log's keys and its rows: parse the log once, down to one version per key.
+    newest = tables.latest_per_key(tables.event_versions(messages(spark, tables_dir)), ["group_id", "event_id"])
+    newest.write.mode("overwrite").parquet(f"{root}/newest")
+    merged = merge.merge_event_store(current, spark.read.parquet(f"{root}/newest"))
     target.replace(spark, merged)
     return target.read(spark)
