@@ -171,3 +171,16 @@ def test_stored_report_hours_do_not_depend_on_the_session_zone(spark, sf001):
         assert answers() == utc
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_large_documents_are_handed_out_by_many_tasks(spark):
+    stored = spark.sql("SELECT timestamp'2026-06-01 05:00:00' AS report_hour, q AS question, repeat(q, if(q = 2, 10000, 10)) AS document FROM VALUES (1), (2) AS t(q)")
+    asked = spark.sql(
+        "SELECT nullif(id, 7) AS request_id, nullif(id % 4, 0) AS question, timestamp'2026-06-01 05:00:00' AS report_hour FROM range(400)"
+    )
+    fetched = documents.fetch_documents(asked, stored, task_bytes=50_000)
+    by_task = fetched.groupBy(F.spark_partition_id()).agg(F.sum(F.octet_length("document")).alias("bytes")).collect()
+    assert max(r["bytes"] or 0 for r in by_task) <= 250_000  # of a million
+    answers = {1: "1" * 10, 2: "2" * 10_000}
+    got = sorted(((r["request_id"], r["question"], r["document"]) for r in fetched.collect()), key=repr)
+    assert got == sorted(((None if i == 7 else i, i % 4 or None, answers.get(i % 4)) for i in range(400)), key=repr)
