@@ -9,7 +9,7 @@ import random
 
 import pytest
 
-from rsvpkit.llm import line_dedup
+from rsvpkit.llm import line_dedup, storage
 
 
 def word_set(line: str) -> set[str]:
@@ -65,3 +65,17 @@ def test_repeated_and_null_ids(spark):
     table = spark.createDataFrame(rows, "doc_id long, text string, removed_lines int")
     found = sorted((r["doc_id"] or 0, r["text"], len(r["removed_lines"])) for r in line_dedup.without_repeated_lines(table).collect())
     assert found == [(0, "a b c", 0), (1, "a b c", 0), (1, "a b c", 0), (2, "d", 1)]
+
+
+def test_long_lines_that_differ_are_not_read_again(documents, monkeypatch):
+    rng = random.Random(5)
+    texts = [" ".join(f"w{n}" for n in rng.sample(range(1000), 150)) for _ in range(80)]
+    tables = {}
+
+    def saved(df, label):
+        tables[label] = storage.saved(df, label)
+        return tables[label]
+
+    monkeypatch.setattr(line_dedup, "saved", saved)
+    assert line_dedup.repeated_lines(documents(texts)).count() == 0
+    assert tables["candidates"].count() < 10
