@@ -28,9 +28,10 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rsvpkit.functions.messages import numeric_id
 from rsvpkit.operators import parse
+from rsvpkit.session import settings
 from rsvpkit.sources.log import LogSource, read_log_stream
 from rsvpkit.sources.store import KeyedTable
-from rsvpkit.streaming.runner import DISK_STATE, settings, start
+from rsvpkit.streaming.runner import DISK_STATE, start
 
 # Neighbouring RSVP ids share their state: those that are equal but for so many bits.
 PAGE_BITS = 8

@@ -16,9 +16,10 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from rsvpkit.llm import chat, components, decontaminate, line_dedup, neighbours, packing, quality, sharding, simhash, token_files, warc
+from rsvpkit.llm import chat, components, decontaminate, line_dedup, neighbours, packing, quality, sharding, simhash, storage, token_files, warc
 from rsvpkit.llm.storage import new_folder
 from rsvpkit.llm.tokens import WordEncoder, as_bytes
 
@@ -38,6 +39,20 @@ def test_word_encoder_gives_the_tokenizer_s_ids(word_tokenizer):
     assert all(encoder.encode(t or "") + as_bytes([1]) == reference_ids(word_tokenizer, t) for t in ODD)
 
 
+def test_long_texts_reach_python_in_small_batches(spark):
+    texts = spark.range(0, 3000, 1, 1).select(F.repeat(F.lit("x"), 10_000).alias("text"))
+    usual = spark.conf.get(storage.BATCH_BYTES)
+
+    def sizes(batches):
+        for batch in batches:
+            yield pd.DataFrame({"size": [int(batch["text"].str.len().sum())]})
+
+    found = [row["size"] for row in storage.saved(texts.mapInPandas(sizes, "size long"), "sizes").collect()]
+    assert sum(found) == 30_000_000
+    assert max(found) < 2 * int(storage.SMALL_BATCHES[storage.BATCH_BYTES])
+    assert spark.conf.get(storage.BATCH_BYTES) == usual
+
+
 def test_token_files_return_every_document(spark, documents, word_tokenizer):
     folder = new_folder(spark, "test")
     token_files.write_token_files(documents(ODD), folder, word_tokenizer)
