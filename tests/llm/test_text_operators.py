@@ -39,6 +39,15 @@ def test_word_encoder_gives_the_tokenizer_s_ids(word_tokenizer):
     assert all(encoder.encode(t or "") + as_bytes([1]) == reference_ids(word_tokenizer, t) for t in ODD)
 
 
+def test_capital_letters_add_no_words_to_remember(word_tokenizer):
+    encoder = WordEncoder(word_tokenizer)
+    text = "Éric über GRÜSSE ß µ ÿ I'M\x85 A\xa0B"
+    assert encoder.encode(text) + as_bytes([1]) == reference_ids(word_tokenizer, text)
+    before = len(encoder._known)
+    assert encoder.encode(text.lower()) == encoder.encode(text)
+    assert len(encoder._known) == before
+
+
 def test_long_texts_reach_python_in_small_batches(spark):
     texts = spark.range(0, 3000, 1, 1).select(F.repeat(F.lit("x"), 10_000).alias("text"))
     usual = spark.conf.get(storage.BATCH_BYTES)
