@@ -79,3 +79,24 @@ def test_long_lines_that_differ_are_not_read_again(documents, monkeypatch):
     monkeypatch.setattr(line_dedup, "saved", saved)
     assert line_dedup.repeated_lines(documents(texts)).count() == 0
     assert tables["candidates"].count() < 10
+
+
+def test_copies_with_new_words_are_not_compared_in_all_pairs(documents, monkeypatch):
+    rng = random.Random(6)
+    base = [f"w{n}" for n in range(60)]
+    texts = []
+    for copy in range(400):
+        words = list(base)
+        for at in rng.sample(range(60), 3):
+            words[at] = f"new{copy}at{at}"
+        texts.append(" ".join(words))
+    tables = {}
+
+    def saved(df, label):
+        tables[label] = storage.saved(df, label)
+        return tables[label]
+
+    monkeypatch.setattr(line_dedup, "saved", saved)
+    found = {r["doc_id"] for r in line_dedup.repeated_lines(documents(texts)).collect()}
+    assert found == {doc_id for doc_id, _ in repeated(texts)} == set(range(1, 400))
+    assert tables["candidates"].count() < 4 * len(texts)
